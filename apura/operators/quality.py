@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from apura.functions import clean_text, parse_int
@@ -13,38 +13,48 @@ from apura.sources.tables import distinct_lines
 GROUP = ["cd_cargo", "sg_uf"]
 
 
+def _by_group_and_overall(df: DataFrame, *aggs: Column) -> DataFrame:
+    """Aggregate per (office, state) and overall in one pass (two grouping
+    sets); ``_all`` marks the overall row so it never collides with a group
+    whose keys are null."""
+    sets = [[F.col(c) for c in GROUP], []]
+    return df.groupingSets(sets, *[F.col(c) for c in GROUP]).agg(
+        *aggs, (F.grouping_id() > 0).alias("_all")
+    )
+
+
 def stored_totals(candidacies: DataFrame, votes: DataFrame, ano: int) -> DataFrame:
-    """Distinct candidacies and votes per (office, state) as stored for a year."""
-    c = (
-        candidacies.where(F.col("ano_eleicao") == ano)
-        .groupBy(*GROUP)
-        .agg(F.count_distinct("sq_candidato").alias("stored_candidacies"))
+    """Distinct candidacies and votes per (office, state) as stored for a year,
+    plus the overall row (distinct candidacies overall, not a sum of groups)."""
+    c = _by_group_and_overall(
+        candidacies.where(F.col("ano_eleicao") == ano), F.count_distinct("sq_candidato").alias("stored_candidacies")
     )
-    v = (
-        votes.where(F.col("ano_eleicao") == ano)
-        .groupBy(*GROUP)
-        .agg(F.sum(F.coalesce("votos", F.lit(0))).alias("stored_votes"))
+    v = _by_group_and_overall(
+        votes.where(F.col("ano_eleicao") == ano), F.sum(F.coalesce("votos", F.lit(0))).alias("stored_votes")
     )
-    return null_safe_join(c, v, GROUP, "full")
+    return null_safe_join(c, v, [*GROUP, "_all"], "full")
 
 
 def source_totals(cand_raw: DataFrame, vote_raw: DataFrame, ano: int) -> DataFrame:
-    """The same totals straight from the raw lines (national roll-ups skipped)."""
+    """The same totals straight from the raw lines (national roll-ups skipped,
+    repeated lines once), with the number of source lines of each group."""
     cl = cand_raw.select(
         parse_int("ano_eleicao").alias("ano"),
         parse_int("cd_cargo").alias("cd_cargo"),
         clean_text("sg_uf").alias("sg_uf"),
         clean_text("sq_candidato").alias("sq"),
     ).where(F.col("ano") == ano)
-    c = cl.groupBy(*GROUP).agg(F.count_distinct("sq").alias("source_candidacies"))
+    c = _by_group_and_overall(
+        cl, F.count_distinct("sq").alias("source_candidacies"), F.count(F.lit(1)).alias("_cand_lines")
+    )
     vl = distinct_lines(vote_raw.where(~F.col("arquivo").endswith(NATIONAL_MEMBER_SUFFIX))).select(
         parse_int("ano_eleicao").alias("ano"),
         parse_int("cd_cargo").alias("cd_cargo"),
         clean_text("sg_uf").alias("sg_uf"),
         F.coalesce(parse_int("qt_votos_nominais", "long"), F.lit(0)).alias("qt"),
     ).where(F.col("ano") == ano)
-    v = vl.groupBy(*GROUP).agg(F.sum("qt").alias("source_votes"))
-    return null_safe_join(c, v, GROUP, "full")
+    v = _by_group_and_overall(vl, F.sum("qt").alias("source_votes"), F.count(F.lit(1)).alias("_vote_lines"))
+    return null_safe_join(c, v, [*GROUP, "_all"], "full")
 
 
 def _within(stored, source, threshold: float):
@@ -64,44 +74,16 @@ def reconcile_totals(
     overall, each with a verdict. A group passes when both relative
     differences are within ``threshold``; with no source lines for the year the
     verdict is null (unverified)."""
-    stored = stored_totals(candidacies, votes, ano)
-    source = source_totals(cand_raw, vote_raw, ano)
-    both = null_safe_join(stored, source, GROUP, "full")
+    both = null_safe_join(stored_totals(candidacies, votes, ano), source_totals(cand_raw, vote_raw, ano), [*GROUP, "_all"], "full")
     cols = ["stored_candidacies", "source_candidacies", "stored_votes", "source_votes"]
-    both = both.select(*GROUP, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
-    overall = both.agg(*[F.sum(c).cast("long").alias(c) for c in cols]).select(
-        F.lit(None).cast("int").alias("cd_cargo"), F.lit(None).cast("string").alias("sg_uf"), *cols
-    )
-    # Overall candidacies count distinct numbers, not the sum of the groups.
-    stored_distinct = candidacies.where(F.col("ano_eleicao") == ano).agg(
-        F.count_distinct("sq_candidato").cast("long").alias("_sd")
-    )
-    source_distinct = (
-        cand_raw.select(parse_int("ano_eleicao").alias("ano"), clean_text("sq_candidato").alias("sq"))
-        .where(F.col("ano") == ano)
-        .agg(F.count_distinct("sq").cast("long").alias("_rd"), F.count(F.lit(1)).alias("_lines"))
-    )
-    extra = stored_distinct.withColumn("_one", F.lit(1)).join(source_distinct.withColumn("_one", F.lit(1)), "_one")
-    overall = (
-        overall.withColumn("_one", F.lit(1))
-        .join(F.broadcast(extra), "_one")
-        .withColumn("stored_candidacies", F.col("_sd"))
-        .withColumn("source_candidacies", F.col("_rd"))
-        .drop("_sd", "_rd", "_lines", "_one")
-    )
-    allrows = both.unionByName(overall)
-    has_source = (
-        vote_raw.select(parse_int("ano_eleicao").alias("ano"))
-        .where(F.col("ano") == ano)
-        .select(F.lit(1).alias("_one"))
-        .unionByName(
-            cand_raw.select(parse_int("ano_eleicao").alias("ano")).where(F.col("ano") == ano).select(F.lit(1).alias("_one"))
-        )
-        .limit(1)
-        .withColumn("_has", F.lit(True))
+    lines = F.coalesce(F.col("_cand_lines"), F.lit(0)) + F.coalesce(F.col("_vote_lines"), F.lit(0))
+    # One row per group plus one overall row: the "any source line" flag is a
+    # window over this small result, not over the facts.
+    has_source = F.max(F.when(F.col("_all"), lines)).over(Window.partitionBy()) > 0
+    out = both.select(
+        *GROUP, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols], has_source.alias("_has")
     )
-    allrows = allrows.withColumn("_one", F.lit(1)).join(F.broadcast(has_source), "_one", "left").drop("_one")
     ok = _within(F.col("stored_candidacies"), F.col("source_candidacies"), threshold) & _within(
         F.col("stored_votes"), F.col("source_votes"), threshold
     )
-    return allrows.select(*GROUP, *cols, F.when(F.col("_has"), ok).alias("passed"))
+    return out.select(*GROUP, *cols, F.when(F.coalesce(F.col("_has"), F.lit(False)), ok).alias("passed"))

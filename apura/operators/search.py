@@ -177,20 +177,26 @@ def _windows(text: Column, n: Column) -> Column:
     )
 
 
-def substring_matches(queries: DataFrame, fields: DataFrame) -> DataFrame:
+def substring_matches(queries: DataFrame, fields: DataFrame, empty_matches_all: bool = False) -> DataFrame:
     """``(query_id, id, kind)`` where the field ``text`` contains the query text
     literally, case-insensitively.
 
     Fields are indexed by their windows of 1 to 3 characters; a query joins on
     its rarest window of ``min(3, len(q))`` characters and is then verified.
+    With ``empty_matches_all`` an empty query matches every field through an
+    extra empty window (still an equi-join; no query is paired by a cross join).
     """
-    q = queries.where(F.length("q") > 0).withColumn("_n", F.least(F.length("q"), F.lit(3)))
+    sizes = [0, 1, 2, 3] if empty_matches_all else [1, 2, 3]
+    q = queries if empty_matches_all else queries.where(F.length("q") > 0)
+    q = q.withColumn("_n", F.least(F.length("q"), F.lit(3)))
     d = fields.select("id", "kind", "text").where(F.col("text").isNotNull())
-    idx = d.select(
-        "id", "kind", "text", F.explode(F.array(F.lit(1), F.lit(2), F.lit(3))).alias("_n")
-    ).select("id", "kind", "text", "_n", F.explode(_windows(F.col("text"), F.col("_n"))).alias("w"))
+    windows = F.when(F.col("_n") == 0, F.array(F.lit(""))).otherwise(_windows(F.col("text"), F.col("_n")))
+    idx = d.select("id", "kind", "text", F.explode(F.array(*[F.lit(n) for n in sizes])).alias("_n")).select(
+        "id", "kind", "text", "_n", F.explode(windows).alias("w")
+    )
     freq = idx.groupBy("_n", "w").agg(F.count(F.lit(1)).alias("df"))
-    qw = q.select("query_id", "q", "_n", F.explode(_windows(F.col("q"), F.col("_n"))).alias("w"))
+    qwin = F.when(F.col("_n") == 0, F.array(F.lit(""))).otherwise(_windows(F.col("q"), F.col("_n")))
+    qw = q.select("query_id", "q", "_n", F.explode(qwin).alias("w"))
     rarest = (
         qw.join(freq, ["_n", "w"], "left")
         .fillna(0, ["df"])

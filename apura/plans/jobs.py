@@ -444,13 +444,10 @@ def find_candidates(spark, data_dir, uf=STATE_MAP[0], office=STATE_MAP[1], turno
     totals = maps.state_totals(t.section_votes, uf, office, turno).select("nr_votavel", "nome", "votos")
     q = t.search_queries.select("query_id", search.strip_space("q").alias("q"))
     fields = totals.select(F.col("nr_votavel").alias("id"), F.lit("nome").alias("kind"), F.col("nome").alias("text"))
-    hits = search.substring_matches(q, fields).select("query_id", F.col("id").alias("nr_votavel"))
-    best = totals.withColumn("_one", F.lit(1))
-    empty = q.where(F.length("q") == 0).select("query_id", F.lit(1).alias("_one"))
-    # The all-candidates branch keeps only the state's top k, a bounded side.
-    top_all = analytics.top_k(best, ["_one"], [F.desc("votos"), F.asc("nr_votavel")], k, "_r").drop("_r")
-    all_hits = empty.join(F.broadcast(top_all), "_one").select("query_id", "nr_votavel")
-    joined = hits.unionByName(all_hits).join(totals, "nr_votavel")
+    hits = search.substring_matches(q, fields, empty_matches_all=True).select(
+        "query_id", F.col("id").alias("nr_votavel")
+    )
+    joined = hits.join(totals, "nr_votavel")
     ranked = analytics.top_k(joined, ["query_id"], [F.desc("votos"), F.asc("nr_votavel")], k)
     return ranked.select("query_id", "nr_votavel", "nome", "votos", "rank")
 
