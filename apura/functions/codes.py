@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from apura.functions import sqltext
 from apura.functions.text import _col, clean_text, fold_name
 
 # Outcome labels that mean "elected" as an exact value of the outcome text.
@@ -21,6 +22,8 @@ DEFAULT_ELECTION_TYPE = "ELEIÇÃO GERAL"
 
 
 def tax_id_digits(c: Column | str) -> Column:
+    if isinstance(c, str):
+        return sqltext.expr(sqltext.tax_id_digits(sqltext.ident(c)))
     return F.regexp_replace(clean_text(c), r"[^0-9]", "")
 
 

@@ -75,6 +75,28 @@ def aggregate_zone_votes(counted: DataFrame) -> DataFrame:
     ).select(*VOTE_KEY, "_first.sg_uf", "_first.cd_cargo", F.col("votos").cast("long").alias("votos"))
 
 
+ZONE_KEY = ["ano_eleicao", "nr_turno", "sq_candidato", "cd_municipio", "nr_zona"]
+
+
+def latest_delivery_votes(accepted: DataFrame) -> DataFrame:
+    """Votes per candidacy and municipality from the latest delivery of each zone.
+
+    Lines are first reduced to one row per (zone, delivery) by a partial
+    aggregate, so the choice of the latest delivery works on a handful of rows
+    per zone however many lines a zone has; the final sum is partial again.
+    """
+    per_file = accepted.groupBy(*ZONE_KEY, "arquivo").agg(
+        F.sum("qt_votos").alias("_v"),
+        F.min(F.struct(file_order().alias("o"), F.col("sg_uf"), F.col("cd_cargo"))).alias("_first"),
+    )
+    latest = per_file.withColumn("_latest", F.max("arquivo").over(Window.partitionBy(*ZONE_KEY))).where(
+        F.col("arquivo") == F.col("_latest")
+    )
+    return latest.groupBy(*VOTE_KEY).agg(F.sum("_v").cast("long").alias("votos"), F.min("_first").alias("_f")).select(
+        *VOTE_KEY, "_f.sg_uf", "_f.cd_cargo", "votos"
+    )
+
+
 def load_zone_votes(raw_votes: DataFrame, cand_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Votes per candidacy and municipality, and the rejected lines with reasons.
 
@@ -84,7 +106,7 @@ def load_zone_votes(raw_votes: DataFrame, cand_lines: DataFrame) -> tuple[DataFr
     tagged = classify_vote_lines(zone_vote_lines(raw_votes), cand_lines)
     accepted = tagged.where(F.col("motivo").isNull()).drop("motivo")
     rejects = tagged.where(F.col("motivo").isNotNull())
-    return aggregate_zone_votes(counted_zone_lines(accepted)), rejects
+    return latest_delivery_votes(accepted), rejects
 
 
 def load_turnout(raw: DataFrame) -> DataFrame:
@@ -109,9 +131,13 @@ def load_turnout(raw: DataFrame) -> DataFrame:
             ]
         ],
     ).where(F.col("cd_municipio").isNotNull())
-    zone = Window.partitionBy("ano_eleicao", "nr_turno", "cd_municipio", "nr_zona")
-    one_office = lines.withColumn("_low", F.min("cd_cargo").over(zone)).where(F.col("cd_cargo") == F.col("_low"))
     counts = ["aptos", "comparecimento", "abstencao", "votos_brancos", "votos_nulos"]
+    zone_key = ["ano_eleicao", "nr_turno", "cd_municipio", "nr_zona"]
+    # One row per (zone, state, office) first (partial aggregate), then the
+    # lowest office per zone is chosen among those few rows.
+    per_office = lines.groupBy(*zone_key, "sg_uf", "cd_cargo").agg(*[F.sum(c).alias(c) for c in counts])
+    zone = Window.partitionBy(*zone_key)
+    one_office = per_office.withColumn("_low", F.min("cd_cargo").over(zone)).where(F.col("cd_cargo") == F.col("_low"))
     return one_office.groupBy("ano_eleicao", "nr_turno", "sg_uf", "cd_municipio").agg(
         *[F.sum(c).cast("long").alias(c) for c in counts]
     )

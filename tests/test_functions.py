@@ -29,8 +29,13 @@ SALT = "test-salt"
 
 
 def _one_col(spark, values, expr, kind="string"):
+    """Apply ``expr`` both to a Column and to a column name (the SQL-text
+    path); the two forms must agree."""
     df = spark.createDataFrame([(v,) for v in values], f"v {kind}")
-    return [r[0] for r in df.select(expr(F.col("v"))).collect()]
+    by_column = [r[0] for r in df.select(expr(F.col("v"))).collect()]
+    by_name = [r[0] for r in df.select(expr("v")).collect()]
+    assert by_column == by_name
+    return by_column
 
 
 def test_clean_text_nulls_whole_markers_only(spark):
