@@ -42,10 +42,13 @@ REPORT_YEAR = 2022
 class Model:
     """The cleaned tables of one data folder, built lazily and shared by jobs."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, salt: str = DEVELOPMENT_SALT):
+    def __init__(self, spark: SparkSession, data_dir: str, salt: str = DEVELOPMENT_SALT, shared: bool = False):
         self.spark = spark
         self.t = Tables(spark, data_dir)
         self.salt = salt
+        # Jobs that read the candidacy and vote tables many times write them
+        # once to the shared checkpoint folder and continue from the copy.
+        self.shared = shared
         self._memo: dict[str, DataFrame] = {}
 
     def _get(self, name, build):
@@ -59,7 +62,10 @@ class Model:
 
     @property
     def wide(self) -> DataFrame:
-        return self._get("wide", lambda: cand_ops.candidacy_table(self.lines))
+        return self._get("wide", lambda: self._share(cand_ops.candidacy_table(self.lines)))
+
+    def _share(self, df: DataFrame) -> DataFrame:
+        return materialize(df) if self.shared else df
 
     @property
     def candidacies(self) -> DataFrame:
@@ -87,7 +93,11 @@ class Model:
 
     @property
     def vote_load(self):
-        return self._get("vote_load", lambda: votes.load_zone_votes(self.t.zone_votes, self.lines))
+        def build():
+            v, rejects = votes.load_zone_votes(self.t.zone_votes, self.lines)
+            return self._share(v), rejects
+
+        return self._get("vote_load", build)
 
     @property
     def votes(self) -> DataFrame:
