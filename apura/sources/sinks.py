@@ -17,12 +17,12 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", bom: bool | None = None)
     if with_bom and df.columns:
         first = df.columns[0]
         out = df.withColumnRenamed(first, BOM + first)
-    out.write.mode("overwrite").option("header", True).option("sep", sep).option("encoding", "UTF-8").csv(path)
+    out.write.mode("errorifexists").option("header", True).option("sep", sep).option("encoding", "UTF-8").csv(path)
 
 
 def write_json_records(df: DataFrame, path: str) -> None:
     """One JSON object per line."""
-    df.write.mode("overwrite").json(path)
+    df.write.mode("errorifexists").json(path)
 
 
 def json_envelopes(df: DataFrame, group: list[str], source: str) -> DataFrame:
@@ -45,4 +45,4 @@ def json_envelopes(df: DataFrame, group: list[str], source: str) -> DataFrame:
 
 
 def write_json_envelopes(df: DataFrame, path: str, group: list[str], source: str) -> None:
-    json_envelopes(df, group, source).select("value").write.mode("overwrite").text(path)
+    json_envelopes(df, group, source).select("value").write.mode("errorifexists").text(path)

@@ -10,15 +10,19 @@ seen so far:
   a file that arrives twice changes nothing;
 * an earlier delivery arriving late is ignored for zones already replaced.
 
-The zone state is a versioned Parquet table named by batch id, so a batch
-replayed after a restart rewrites the same version from the same inputs and
-never double counts; the stream's own checkpoint records which files were
+The zone state is a versioned Parquet table: each batch writes a fresh folder
+and appends it to a commit log keyed by batch id, and each batch starts from
+the state of the last committed earlier batch. A batch replayed after a
+restart therefore recomputes the same state from the same inputs and never
+double counts; the stream's own checkpoint records which files were
 consumed. The vote table is the zone state summed per candidacy and
 municipality, which equals the batch load over all files received.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,42 +39,43 @@ class ZoneVoteStream:
         self.state_root = state_root.rstrip("/")
 
     # --------------------------------------------------------------- state
-    def _version_dir(self, batch_id: int) -> str:
-        return f"{self.state_root}/zones/b{batch_id:09d}"
+    def _attempt_dir(self, kind: str, batch_id: int) -> str:
+        """A fresh folder per batch attempt; a replayed batch writes a new one,
+        so nothing is ever written over."""
+        return f"{self.state_root}/{kind}/b{batch_id:09d}-{uuid.uuid4().hex[:12]}"
 
-    def _last_committed(self, before: int | None = None) -> int | None:
-        """Greatest batch id whose zone state was fully written (from the commit log)."""
+    def _last_committed(self, before: int | None = None):
+        """Folder of the greatest batch whose zone state was fully written (commit log)."""
         try:
-            log = self.spark.read.schema("batch_id long").parquet(f"{self.state_root}/commits")
+            log = self.spark.read.schema("batch_id long, path string").parquet(f"{self.state_root}/commits")
         except Exception:
             return None
         if before is not None:
             log = log.where(F.col("batch_id") < before)
-        row = log.agg(F.max("batch_id").alias("b")).first()
-        return None if row is None else row["b"]
+        row = log.agg(F.max_by("path", "batch_id").alias("p")).first()
+        return None if row is None else row["p"]
 
-    def _commit(self, batch_id: int) -> None:
-        self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(
+    def _commit(self, batch_id: int, path: str) -> None:
+        self.spark.createDataFrame([(batch_id, path)], "batch_id long, path string").write.mode("append").parquet(
             f"{self.state_root}/commits"
         )
 
     def zone_state(self, before: int | None = None) -> DataFrame | None:
-        b = self._last_committed(before)
-        return None if b is None else self.spark.read.parquet(self._version_dir(b))
+        path = self._last_committed(before)
+        return None if path is None else self.spark.read.parquet(path)
 
     # --------------------------------------------------------------- batches
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         lines = votes.zone_vote_lines(batch)
         tagged = votes.classify_vote_lines(lines, self.cand_lines)
-        tagged.where(F.col("motivo").isNotNull()).write.mode("overwrite").parquet(
-            f"{self.state_root}/rejects/b{batch_id:09d}"
-        )
+        tagged.where(F.col("motivo").isNotNull()).write.parquet(self._attempt_dir("rejects", batch_id))
         accepted = tagged.where(F.col("motivo").isNull()).drop("motivo")
         previous = self.zone_state(before=batch_id)
         merged = accepted if previous is None else previous.unionByName(accepted)
         state = votes.counted_zone_lines(merged.dropDuplicates(["arquivo", "linha"]))
-        state.write.mode("overwrite").parquet(self._version_dir(batch_id))
-        self._commit(batch_id)
+        path = self._attempt_dir("zones", batch_id)
+        state.write.parquet(path)
+        self._commit(batch_id, path)
 
     def start(self, landing_dir: str, schema: T.StructType, checkpoint_dir: str, max_files: int = 8, available_now: bool = True):
         stream = (
