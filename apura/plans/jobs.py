@@ -24,8 +24,8 @@ from apura.plans.store import TableStore
 from apura.session import checkpoint_root, materialize
 from apura.sources.tables import Tables
 
-# Salt for hashing personal tax ids in development and tests (the same
-# default the source system ships with, so hashes agree across both).
+# Salt for hashing personal tax ids in development and tests; a well-known
+# development value, never to be used for real data.
 DEVELOPMENT_SALT = "dev_salt_change_in_production_immediately"
 
 # Default parameters of the parameterised jobs.

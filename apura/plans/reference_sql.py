@@ -364,3 +364,94 @@ ORACLE_SQL = {
     "outcome_summary": OUTCOME_SUMMARY_SQL,
     "finance_totals": FINANCE_TOTALS_SQL,
 }
+
+
+TOP_MUNICIPALITIES_SQL = f"""WITH {VOTES},
+r AS (SELECT ano_eleicao, nr_turno, sq_candidato, cd_municipio, votos,
+             CAST(row_number() OVER (PARTITION BY ano_eleicao, nr_turno, sq_candidato
+                                     ORDER BY votos DESC, cd_municipio ASC NULLS LAST) AS INTEGER) AS rank
+      FROM votes)
+SELECT * FROM r WHERE rank <= 10"""
+
+PARTY_TREND_SQL = f"""WITH {CANDIDACIES}, {VOTE_CTES},
+party AS (SELECT ano_eleicao, nr_turno, sq_candidato, arg_min_null(sg_partido, cd_tipo_eleicao) AS sg_partido
+          FROM candidacies GROUP BY ALL),
+g AS (SELECT p.sg_partido, v.sg_uf, v.cd_cargo, v.ano_eleicao, v.nr_turno, CAST(sum(v.votos) AS BIGINT) AS votos
+      FROM votes v LEFT JOIN party p USING (ano_eleicao, nr_turno, sq_candidato) GROUP BY ALL),
+t AS (SELECT *, sum(votos) OVER (PARTITION BY sg_uf, cd_cargo, ano_eleicao, nr_turno) AS tot FROM g)
+SELECT sg_partido, sg_uf, cd_cargo, ano_eleicao, nr_turno, votos, {_pct('votos', 'tot', 2, 'DECIMAL(5,2)')} AS share FROM t"""
+
+ELECTION_STATS_SQL = f"""WITH {CANDIDACIES}, {VOTE_CTES}, {TURNOUT},
+n AS (SELECT ano_eleicao, nr_turno, cd_tipo_eleicao, count(*) AS n_candidacies FROM candidacies GROUP BY ALL),
+pc AS (SELECT ano_eleicao, nr_turno, sq_candidato, sum(votos) AS v FROM votes GROUP BY ALL),
+nom AS (SELECT c.ano_eleicao, c.nr_turno, c.cd_tipo_eleicao, CAST(sum(pc.v) AS BIGINT) AS votos_nominais
+        FROM candidacies c JOIN pc USING (ano_eleicao, nr_turno, sq_candidato) GROUP BY ALL),
+tt AS (SELECT ano_eleicao, nr_turno, CAST(sum(aptos) AS BIGINT) AS a, CAST(sum(comparecimento) AS BIGINT) AS c
+       FROM turnout GROUP BY ALL),
+j AS (
+  SELECT n.ano_eleicao, n.nr_turno, n.cd_tipo_eleicao, CAST(n.n_candidacies AS BIGINT) AS n_candidacies,
+         nom.votos_nominais,
+         CASE WHEN n.cd_tipo_eleicao = '2' THEN tt.a END AS aptos,
+         CASE WHEN n.cd_tipo_eleicao = '2' THEN tt.c END AS comparecimento
+  FROM n LEFT JOIN nom USING (ano_eleicao, nr_turno, cd_tipo_eleicao) LEFT JOIN tt USING (ano_eleicao, nr_turno)
+)
+SELECT *, {_pct('comparecimento', 'aptos', 2, 'DECIMAL(5,2)')} AS comparecimento_pct FROM j"""
+
+LIST_ELECTIONS_SQL = f"""WITH {CAND_LINES},
+e AS (
+  SELECT ano_eleicao, nr_turno, cd_tipo_eleicao,
+         coalesce(arg_min_null(nm_tipo_eleicao, ord), 'ELEIÇÃO GERAL') AS tipo_eleicao,
+         'Eleição ' || CAST(ano_eleicao AS VARCHAR) AS descricao
+  FROM cand_lines
+  WHERE ano_eleicao IS NOT NULL AND nr_turno IS NOT NULL AND cd_tipo_eleicao IS NOT NULL AND sq_candidato IS NOT NULL
+  GROUP BY ALL
+),
+r AS (SELECT *, row_number() OVER (ORDER BY ano_eleicao DESC, nr_turno, cd_tipo_eleicao) AS rn, count(*) OVER () AS tot FROM e)
+SELECT ano_eleicao, nr_turno, cd_tipo_eleicao, tipo_eleicao, descricao, CAST(rn AS INTEGER) AS rank,
+       CAST(ceil(rn / 20.0) AS INTEGER) AS page, CAST(tot AS BIGINT) AS total,
+       CAST(greatest(1, ceil(tot / 20.0)) AS INTEGER) AS pages
+FROM r"""
+
+LIST_VERSIONS_SQL = """WITH v AS (
+  SELECT version_id, arg_max_null(fonte, (registrado_em, evento_id)) AS fonte,
+         arg_max_null(nome_dataset, (registrado_em, evento_id)) AS nome_dataset,
+         arg_max_null(status, (registrado_em, evento_id)) AS status,
+         min(registrado_em) AS started, max(registrado_em) AS ended
+  FROM load_ledger GROUP BY version_id
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY fonte ORDER BY started DESC, version_id) AS rn FROM v)
+SELECT version_id, fonte, nome_dataset, status, started, ended, CAST(rn AS INTEGER) AS rank,
+       CAST(ceil(rn / 20.0) AS INTEGER) AS page
+FROM r"""
+
+COVERAGE_REPORT_SQL = f"""WITH {CANDIDACIES}, {VOTE_CTES},
+cv AS (SELECT c.sg_uf, c.sq_candidato, v.cd_municipio
+       FROM (SELECT * FROM candidacies WHERE ano_eleicao = 2022) c
+       LEFT JOIN (SELECT * FROM votes WHERE ano_eleicao = 2022) v USING (nr_turno, sq_candidato))
+SELECT sg_uf, CAST(count(DISTINCT sq_candidato) AS BIGINT) AS n_candidacies,
+       CAST(count(DISTINCT cd_municipio) AS BIGINT) AS n_municipios
+FROM cv GROUP BY sg_uf
+UNION ALL
+SELECT NULL, CAST(count(DISTINCT sq_candidato) AS BIGINT), CAST(count(DISTINCT cd_municipio) AS BIGINT) FROM cv"""
+
+TURNOUT_CHANGE_SQL = f"""WITH {TURNOUT},
+p AS (SELECT ano_eleicao, nr_turno, sg_uf, cd_municipio, {_pct('comparecimento', 'aptos', 2, 'DECIMAL(5,2)')} AS pct FROM turnout),
+a AS (SELECT sg_uf, cd_municipio, pct AS pct_a FROM p WHERE ano_eleicao = 2018 AND nr_turno = 1),
+b AS (SELECT sg_uf, cd_municipio, pct AS pct_b FROM p WHERE ano_eleicao = 2022 AND nr_turno = 1),
+j AS (SELECT coalesce(a.sg_uf, b.sg_uf) AS sg_uf, coalesce(a.cd_municipio, b.cd_municipio) AS cd_municipio, pct_a, pct_b,
+             CAST(pct_b - pct_a AS DECIMAL(6,2)) AS diff
+      FROM a FULL OUTER JOIN b ON a.sg_uf IS NOT DISTINCT FROM b.sg_uf AND a.cd_municipio IS NOT DISTINCT FROM b.cd_municipio)
+SELECT *, CAST(row_number() OVER (ORDER BY abs(diff) DESC NULLS LAST, sg_uf ASC NULLS LAST, cd_municipio ASC NULLS LAST) AS INTEGER) AS rank
+FROM j"""
+
+ORACLE_SQL.update(
+    {
+        "top_municipalities": TOP_MUNICIPALITIES_SQL,
+        "party_trend": PARTY_TREND_SQL,
+        "election_stats": ELECTION_STATS_SQL,
+        "list_elections": LIST_ELECTIONS_SQL,
+        "list_versions": LIST_VERSIONS_SQL,
+        "coverage_report": COVERAGE_REPORT_SQL,
+        "turnout_change": TURNOUT_CHANGE_SQL,
+    }
+)

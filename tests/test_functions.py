@@ -1,4 +1,4 @@
-"""Hand-built cases for the column functions."""
+"""Hand-built cases for the column functions (tax ids and names are made up for the tests)."""
 
 from __future__ import annotations
 
