@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from apura.session import materialize
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` treating null as an ordinary key value; keeps one copy of each key."""
@@ -52,12 +54,17 @@ def global_rank(df: DataFrame, order: list[Column], rank: str = "rank", total: s
     and shifted by the row count of all earlier partitions. Only the per-
     partition counts (one row per partition) are broadcast. ``order`` must be
     a total order (end it with the natural key). Optionally adds the row count.
+
+    The numbered partitions are written once to the checkpoint folder and the
+    counts are taken from that copy: range boundaries come from sampling, and
+    two evaluations of a non-deterministic input could otherwise split rows
+    differently.
     """
     spark = df.sparkSession
     n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    local = materialize(ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))))
+    counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_pid",

@@ -455,3 +455,84 @@ ORACLE_SQL.update(
         "turnout_change": TURNOUT_CHANGE_SQL,
     }
 )
+
+
+def _spct(num: str, den: str, digits: int, typ: str, scale: int = 0) -> str:
+    """Signed 100 * num / den rounded half away from zero; ``scale`` is the
+    decimal scale of both inputs (2 for money)."""
+    n = f"abs(CAST(({num}) * {10**scale} AS HUGEINT))"
+    d = f"abs(CAST(({den}) * {10**scale} AS HUGEINT))"
+    q = f"(({n} * {2 * 100 * 10**digits} + {d}) // (2 * {d}))"
+    unit = f"CAST('{10 ** -digits:.{digits}f}' AS DECIMAL({digits + 1},{digits}))"
+    sign = f"(sign({num}) * sign({den}))"
+    return (
+        f"(CASE WHEN ({den}) IS NULL OR ({den}) = 0 OR ({num}) IS NULL THEN NULL "
+        f"ELSE CAST(CAST({q} * {sign} AS DECIMAL(30,0)) * {unit} AS {typ}) END)"
+    )
+
+
+REVENUE_BY_ORIGIN_SQL = f"""WITH rev AS ({LOAD_REVENUES_SQL}),
+b AS (SELECT ano_eleicao, sq_candidato, origem, CAST(count(*) AS BIGINT) AS n, CAST(sum(valor) AS DECIMAL(18,2)) AS total
+      FROM rev GROUP BY ALL),
+t AS (SELECT *, sum(total) OVER (PARTITION BY ano_eleicao, sq_candidato) AS al FROM b)
+SELECT ano_eleicao, sq_candidato, origem, n, total, {_spct('total', 'al', 2, 'DECIMAL(7,2)', 2)} AS share,
+       CAST(row_number() OVER (PARTITION BY ano_eleicao, sq_candidato ORDER BY total DESC, origem ASC NULLS LAST) AS INTEGER) AS rank
+FROM t"""
+
+EXPENSE_BY_CATEGORY_SQL = f"""WITH exp AS ({LOAD_EXPENSES_SQL}),
+b AS (SELECT ano_eleicao, sq_candidato, categoria, CAST(count(*) AS BIGINT) AS n, CAST(sum(valor) AS DECIMAL(18,2)) AS total
+      FROM exp GROUP BY ALL)
+SELECT *, CAST(row_number() OVER (PARTITION BY ano_eleicao, sq_candidato ORDER BY total DESC, categoria ASC NULLS LAST) AS INTEGER) AS rank
+FROM b"""
+
+DONOR_TOTALS_SQL = f"""WITH rev AS ({LOAD_REVENUES_SQL}), {CANDIDACIES},
+g AS (SELECT * FROM rev WHERE doador_id IS NOT NULL),
+parties AS (SELECT DISTINCT ano_eleicao, sq_candidato, sg_partido FROM candidacies WHERE nr_turno = 1 AND sg_partido IS NOT NULL),
+m AS (SELECT doador_id, arg_min_null(nome_doador, {_ORDER}) AS nome, CAST(sum(valor) AS DECIMAL(18,2)) AS total,
+             CAST(count(*) AS BIGINT) AS n_receitas, CAST(count(DISTINCT (ano_eleicao, sq_candidato)) AS BIGINT) AS n_candidacies
+      FROM g GROUP BY doador_id),
+p AS (SELECT g.doador_id, count(DISTINCT p.sg_partido) AS n_partidos
+      FROM g JOIN parties p USING (ano_eleicao, sq_candidato) GROUP BY g.doador_id)
+SELECT m.doador_id, m.nome, m.total, m.n_receitas, m.n_candidacies, CAST(coalesce(p.n_partidos, 0) AS BIGINT) AS n_partidos
+FROM m LEFT JOIN p USING (doador_id)"""
+
+CANDIDATE_FOOTPRINT_SQL = f"""WITH {VOTES},
+loc AS (SELECT ano_eleicao, nr_turno, cd_cargo, cd_municipio, sum(votos) AS lt FROM votes GROUP BY ALL),
+v AS (SELECT v.*, l.lt FROM votes v LEFT JOIN loc l
+        ON v.ano_eleicao = l.ano_eleicao AND v.nr_turno = l.nr_turno AND v.cd_cargo IS NOT DISTINCT FROM l.cd_cargo
+       AND v.cd_municipio IS NOT DISTINCT FROM l.cd_municipio
+      WHERE v.votos > 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY ano_eleicao, nr_turno, sq_candidato ORDER BY votos DESC, cd_municipio ASC NULLS LAST) AS rk,
+             count(*) OVER (PARTITION BY ano_eleicao, nr_turno, sq_candidato) AS nm
+      FROM v)
+SELECT ano_eleicao, nr_turno, sq_candidato, cd_municipio, votos, {_spct('votos', 'lt', 2, 'DECIMAL(5,2)')} AS share,
+       CAST(nm AS BIGINT) AS n_municipios, CAST(rk AS INTEGER) AS rank
+FROM r WHERE rk <= 15"""
+
+TERRITORY_RESULTS_SQL = f"""WITH {CANDIDACIES}, {VOTE_CTES},
+party AS (SELECT ano_eleicao, nr_turno, sq_candidato, arg_min_null(sg_partido, cd_tipo_eleicao) AS sg_partido
+          FROM candidacies GROUP BY ALL),
+v AS (SELECT v.*, sum(votos) OVER (PARTITION BY ano_eleicao, nr_turno, cd_cargo, cd_municipio) AS lt FROM votes v),
+r AS (SELECT v.*, p.sg_partido,
+             row_number() OVER (PARTITION BY cd_municipio ORDER BY votos DESC, ano_eleicao, nr_turno, sq_candidato) AS rk
+      FROM v LEFT JOIN party p USING (ano_eleicao, nr_turno, sq_candidato))
+SELECT cd_municipio, ano_eleicao, nr_turno, sq_candidato, cd_cargo, sg_partido, votos,
+       {_spct('votos', 'lt', 4, 'DECIMAL(8,4)')} AS percentual, CAST(rk AS INTEGER) AS rank
+FROM r WHERE rk <= 50"""
+
+LIST_TERRITORIES_SQL = """WITH t AS (SELECT cd_mun AS codigo_ibge, nm_mun AS nome, sigla_uf AS uf FROM mesh_features WHERE length(cd_mun) >= 6),
+r AS (SELECT *, row_number() OVER (ORDER BY nome, codigo_ibge) AS rn, count(*) OVER () AS tot FROM t)
+SELECT codigo_ibge, nome, uf, CAST(rn AS INTEGER) AS rank, CAST(ceil(rn / 50.0) AS INTEGER) AS page,
+       CAST(tot AS BIGINT) AS total, CAST(greatest(1, ceil(tot / 50.0)) AS INTEGER) AS pages
+FROM r"""
+
+ORACLE_SQL.update(
+    {
+        "revenue_by_origin": REVENUE_BY_ORIGIN_SQL,
+        "expense_by_category": EXPENSE_BY_CATEGORY_SQL,
+        "donor_totals": DONOR_TOTALS_SQL,
+        "candidate_footprint": CANDIDATE_FOOTPRINT_SQL,
+        "territory_results": TERRITORY_RESULTS_SQL,
+        "list_territories": LIST_TERRITORIES_SQL,
+    }
+)

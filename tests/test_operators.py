@@ -218,6 +218,11 @@ def test_pagination_pages_and_global_rank(spark):
     big = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("k"))
     ranked = {r["k"]: r["rank"] for r in global_rank(big, [F.asc("k")]).collect()}
     assert all(ranked[k] == k + 1 for k in range(5000))
+    # An input whose row order changes between evaluations still ranks exactly.
+    shuffled = spark.range(3000).repartition(7).unionByName(spark.range(3000, 6000).repartition(5))
+    shuffled = shuffled.select(F.concat(F.lit("n"), F.col("id").cast("string")).alias("k"))
+    ranks = [r["rank"] for r in global_rank(shuffled, [F.asc("k")]).collect()]
+    assert sorted(ranks) == list(range(1, 6001))
 
 
 def test_prefix_resolution_and_real_codes_ending_in_00(spark):
