@@ -536,3 +536,43 @@ ORACLE_SQL.update(
         "list_territories": LIST_TERRITORIES_SQL,
     }
 )
+
+
+PARTY_SWING_SQL = f"""WITH {CANDIDACIES}, {VOTE_CTES},
+party AS (SELECT ano_eleicao, nr_turno, sq_candidato, arg_min_null(sg_partido, cd_tipo_eleicao) AS sg_partido,
+                 arg_min_null(nr_partido, cd_tipo_eleicao) AS nr_partido
+          FROM candidacies GROUP BY ALL),
+per_file AS (SELECT sg_partido AS sigla, nr_partido AS numero, arquivo, arg_min_null(nm_partido, linha) AS nome
+             FROM cand_lines WHERE sg_partido IS NOT NULL GROUP BY ALL),
+catalogue AS (SELECT sigla, numero, arg_max_null(nome, arquivo) AS nome FROM per_file GROUP BY ALL),
+v AS (SELECT v.cd_municipio, p.sg_partido, c.nome, v.votos, (v.ano_eleicao = 2024) AS side_b
+      FROM votes v LEFT JOIN party p USING (ano_eleicao, nr_turno, sq_candidato)
+      LEFT JOIN catalogue c ON c.sigla IS NOT DISTINCT FROM p.sg_partido AND c.numero IS NOT DISTINCT FROM p.nr_partido
+      WHERE v.cd_cargo = 13 AND v.nr_turno = 1 AND v.ano_eleicao IN (2020, 2024)),
+g AS (SELECT cd_municipio, sg_partido AS sigla,
+             CAST(sum(votos) FILTER (WHERE NOT side_b) AS BIGINT) AS votos_a,
+             CAST(sum(votos) FILTER (WHERE side_b) AS BIGINT) AS votos_b,
+             coalesce(min(nome) FILTER (WHERE side_b), min(nome) FILTER (WHERE NOT side_b)) AS nome
+      FROM v GROUP BY ALL),
+d AS (SELECT *, CAST(coalesce(votos_b, 0) - coalesce(votos_a, 0) AS BIGINT) AS diff FROM g)
+SELECT cd_municipio, sigla, nome, votos_a, votos_b, diff,
+       {_spct('diff', 'votos_a', 2, 'DECIMAL(12,2)')} AS pct,
+       CAST(row_number() OVER (PARTITION BY cd_municipio ORDER BY abs(diff) DESC, sigla ASC NULLS LAST) AS INTEGER) AS rank
+FROM d"""
+
+ASSET_EVOLUTION_SQL = f"""WITH assets AS ({LOAD_ASSETS_SQL}), {CANDIDACIES},
+keyed AS (
+  SELECT *, CASE WHEN cpf_hash IS NOT NULL THEN cpf_hash
+                 WHEN nome IS NOT NULL AND nascimento IS NOT NULL
+                   THEN {_fold('nome')} || '|' || strftime(nascimento, '%Y-%m-%d')
+                 ELSE 'sq:' || CAST(ano_eleicao AS VARCHAR) || ':' || sq_candidato END AS person_key
+  FROM candidacies WHERE nr_turno = 1
+),
+py AS (SELECT k.person_key, k.ano_eleicao, max(a.bens_declarados_total) AS bens
+       FROM keyed k JOIN assets a USING (ano_eleicao, nr_turno, cd_tipo_eleicao, sq_candidato) GROUP BY ALL)
+SELECT person_key, ano_eleicao, CAST(bens AS DECIMAL(16,2)) AS bens,
+       lag(ano_eleicao) OVER w AS ano_anterior, CAST(lag(bens) OVER w AS DECIMAL(16,2)) AS bens_anterior,
+       CAST(bens - lag(bens) OVER w AS DECIMAL(17,2)) AS variacao
+FROM py WINDOW w AS (PARTITION BY person_key ORDER BY ano_eleicao)"""
+
+ORACLE_SQL.update({"party_swing": PARTY_SWING_SQL, "asset_evolution": ASSET_EVOLUTION_SQL})
