@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -42,21 +40,16 @@ def materialize(df):
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and intermediate tables.
+    """The shared folder for checkpoints and intermediate tables.
 
-    Read from the session (``spark.checkpoint.dir``). A single-machine
-    (``local[...]``) session without one gets a fresh folder of its own, since
-    there the local disk is the only file system; a cluster session without
-    one is an error, because a machine-local folder is not visible to executors.
+    Read from the session (``spark.checkpoint.dir``). Where it is unset, a
+    ``checkpoints`` folder inside the session's warehouse is used: the
+    warehouse is shared by the driver and all executors on every deployment,
+    which a machine-local temporary folder is not.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="apura-checkpoints-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError(
-        "no checkpoint folder is configured: set spark.checkpoint.dir "
-        "(or SparkContext.setCheckpointDir) to a shared location"
-    )
+    if not root:
+        sc.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints")
+        root = sc.getCheckpointDir()
+    return root
