@@ -36,7 +36,7 @@ from apura.session import checkpoint_root
 START, END = 0, 1
 WORD_BITS = 48
 #: Tokens counted at once by a task, and pairs per part of the model.
-BLOCK, PART = 1_500_000, 2_000_000
+BLOCK, PART = 1_000_000, 1_000_000
 #: Per word: occurrences, distinct followers seen once, twice and more often, distinct predecessors.
 WORD_COLUMNS = 5
 
