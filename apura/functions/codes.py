@@ -100,7 +100,8 @@ def exact_round(
     Computed in integer units on ``decimal(38,0)`` (``floor(a / b)`` as
     ``(a - pmod(a, b)) / b``), so ties round exactly with no binary floating
     point and no intermediate rounding. ``num_scale`` and ``den_scale`` are the
-    decimal scales of the inputs. Null when ``den`` is 0 or null, or ``num`` is null.
+    decimal scales of the inputs. Null when ``den`` is 0 or null, ``num`` is null, or
+    the result does not fit ``out_type``.
     """
     n, d = _col(num), _col(den)
     big = "decimal(38,0)"
@@ -115,7 +116,7 @@ def exact_round(
     sign = (F.signum(n) * F.signum(d)).cast("decimal(1,0)")
     value = (units * sign).cast(big) / F.lit(10**digits).cast(big)
     out = out_type or f"decimal(38,{digits})"
-    return F.when(safe.isNotNull() & n.isNotNull(), value.cast(out))
+    return F.when(safe.isNotNull() & n.isNotNull(), value.try_cast(out))
 
 
 def pct(part: Column | str, whole: Column | str, digits: int = 2, out_type: str | None = None) -> Column:

@@ -21,10 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from apura.functions import remove_accents, strip_space, trigram_similarity, trigrams
-from apura.operators.common import top_k
+from apura.operators.common import rank_within
 
 DEFAULT_LIMIT = 20
-MAX_LIMIT = 100
 
 CANDIDATE_SIMILARITY = 0.25
 PLACE_SIMILARITY = 0.3
@@ -114,9 +113,8 @@ def build_search_documents(candidacies: DataFrame, parties: DataFrame, mesh_kept
 
 
 def prepare_queries(queries: DataFrame) -> DataFrame:
-    """Trimmed text, requested types (null = all) and a limit in 1..100 (default 20)."""
-    limit = F.coalesce(F.col("max_hits"), F.lit(DEFAULT_LIMIT))
-    limit = F.least(F.greatest(limit, F.lit(1)), F.lit(MAX_LIMIT))
+    """Trimmed text, requested types (null = all) and the number of hits asked for (default 20, at least 1)."""
+    limit = F.greatest(F.coalesce(F.col("max_hits"), F.lit(DEFAULT_LIMIT)), F.lit(1))
     return queries.select("query_id", strip_space("q").alias("q"), "tipos", limit.cast("int").alias("limite"))
 
 
@@ -269,9 +267,9 @@ def fuzzy_search(queries: DataFrame, documents: DataFrame) -> DataFrame:
         .otherwise(F.lit(PARTY_QUOTA))
     )
     scored = scored.withColumn("_group", group).withColumn("_quota", quota)
-    per_type = top_k(scored, ["query_id", "tipo"], [F.desc("score"), F.asc("titulo"), F.asc("id")], MAX_LIMIT, "_r")
+    per_type = rank_within(scored, ["query_id", "tipo"], [F.desc("score"), F.asc("titulo"), F.asc("id")], "_r")
     per_type = per_type.where(F.col("_r") <= F.col("_quota"))
-    out = top_k(per_type, ["query_id"], [F.asc("_group"), F.asc("_r")], MAX_LIMIT).where(F.col("rank") <= F.col("limite"))
+    out = rank_within(per_type, ["query_id"], [F.asc("_group"), F.asc("_r")]).where(F.col("rank") <= F.col("limite"))
     return out.select("query_id", "rank", "id", "tipo", "titulo", "subtitulo", F.round("score", 4).alias("score"))
 
 
@@ -384,15 +382,18 @@ def ranked_search(
         F.asc("titulo"),
         F.asc("id"),
     ]
-    ranked = top_k(scored, ["query_id"], order, MAX_LIMIT).where(F.col("rank") <= F.col(limit_col))
+    ranked = rank_within(scored, ["query_id"], order).where(F.col("rank") <= F.col(limit_col))
     return ranked.select(
         "query_id", "rank", "id", "tipo", "titulo", "subtitulo", "words", "typos", "proximity", "attribute", "exactness"
     )
 
 
 def suggest_titles(queries: DataFrame, documents: DataFrame, limit: int = 10) -> DataFrame:
-    """Autocomplete on titles only: the last word completes as a prefix."""
-    q = queries.withColumn("max_hits", F.lit(limit))
+    """Autocomplete on titles only: the last word completes as a prefix.
+
+    ``limit`` holds for queries that ask for no number of their own.
+    """
+    q = queries.withColumn("max_hits", F.coalesce(F.col("max_hits"), F.lit(limit)))
     r = ranked_search(q, documents, fields=["titulo"])
     return r.select("query_id", "rank", F.col("titulo").alias("label"), "tipo", "id")
 

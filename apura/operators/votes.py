@@ -137,7 +137,7 @@ def load_turnout(raw: DataFrame) -> DataFrame:
     # lowest office per zone is chosen among those few rows.
     per_office = lines.groupBy(*zone_key, "sg_uf", "cd_cargo").agg(*[F.sum(c).alias(c) for c in counts])
     zone = Window.partitionBy(*zone_key)
-    one_office = per_office.withColumn("_low", F.min("cd_cargo").over(zone)).where(F.col("cd_cargo") == F.col("_low"))
+    one_office = per_office.withColumn("_low", F.min("cd_cargo").over(zone)).where(F.col("cd_cargo").eqNullSafe(F.col("_low")))
     return one_office.groupBy("ano_eleicao", "nr_turno", "sg_uf", "cd_municipio").agg(
         *[F.sum(c).cast("long").alias(c) for c in counts]
     )

@@ -174,7 +174,10 @@ class Model:
 
 
 def _top_candidacies(m: Model, n: int, ano: int, turno: int, cd_cargo: int) -> list[tuple[int, int, str]]:
-    """The ``n`` most voted candidacies of one election and office (parameters)."""
+    """The ``n`` most voted candidacies of one election and office.
+
+    Where there are fewer, the rest have no number and match no votes.
+    """
     rows = (
         m.votes.where((F.col("ano_eleicao") == ano) & (F.col("nr_turno") == turno) & (F.col("cd_cargo") == cd_cargo))
         .groupBy("ano_eleicao", "nr_turno", "sq_candidato")
@@ -183,15 +186,8 @@ def _top_candidacies(m: Model, n: int, ano: int, turno: int, cd_cargo: int) -> l
         .limit(n)
         .collect()
     )
-    if len(rows) < n:
-        rows = (
-            m.votes.groupBy("ano_eleicao", "nr_turno", "sq_candidato")
-            .agg(F.sum("votos").alias("v"))
-            .orderBy(F.desc("v"), "sq_candidato")
-            .limit(n)
-            .collect()
-        )
-    return [(r["ano_eleicao"], r["nr_turno"], r["sq_candidato"]) for r in rows]
+    found = [(r["ano_eleicao"], r["nr_turno"], r["sq_candidato"]) for r in rows]
+    return found + [(ano, turno, None)] * (n - len(found))
 
 
 # ------------------------------------------------------------------ loads

@@ -8,6 +8,7 @@ give file order, which decides "first" and "last" in every merge.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_if_written(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The Parquet files under ``path``, or None where nothing has been written yet.
+
+    Any other error, such as a lost connection or a missing right to read, is raised.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def file_order() -> Column:
     """Sort key of a raw line: archive member, then line number."""
     return F.struct(F.col("arquivo"), F.col("linha").cast("long").alias("linha"))

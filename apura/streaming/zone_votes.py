@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from apura.operators import votes
+from apura.sources.tables import read_if_written
 
 ZONE = ["ano_eleicao", "nr_turno", "sq_candidato", "cd_municipio", "nr_zona"]
 
@@ -46,9 +47,8 @@ class ZoneVoteStream:
 
     def _last_committed(self, before: int | None = None):
         """Folder of the greatest batch whose zone state was fully written (commit log)."""
-        try:
-            log = self.spark.read.schema("batch_id long, path string").parquet(f"{self.state_root}/commits")
-        except Exception:
+        log = read_if_written(self.spark, f"{self.state_root}/commits", "batch_id long, path string")
+        if log is None:
             return None
         if before is not None:
             log = log.where(F.col("batch_id") < before)
