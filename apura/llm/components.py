@@ -20,7 +20,7 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
         out = moved.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     else:
         out = moved.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(least.select("a", F.col("m").alias("b")))
-    return out.where("a <> b").distinct()
+    return out.where("a <> b")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -35,9 +35,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     def state(frame: DataFrame):
         return tuple(frame.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
 
-    now = materialize(links.where("a <> b"))
+    now = materialize(links.where("a <> b").distinct())
     before = None
     while (after := state(now)) != before:
         before = after
-        now = materialize(_star(_star(now, large=True), large=False))
+        now = materialize(_star(_star(now, large=True), large=False).distinct())
     return now.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -15,7 +15,8 @@ distances exceed the radius.
 
 Equal fingerprints are collapsed before anything is compared, and buckets
 larger than ``PART`` are compared part by part, in tasks of bounded size. Each
-task returns a spanning forest of the links it found, not all pairs.
+task links its fingerprints to the smallest of their group, not all pairs: such
+stars are what the search for components ends with, so few passes remain.
 
 A null or blank text has the fingerprint zero, linked like any other. Null ids
 never name a group unless all its ids are null. Repeated rows share a group.
@@ -162,8 +163,8 @@ def close_pairs(values: np.ndarray, bucket: np.ndarray, radius: int) -> Iterator
         at = to
 
 
-def spanning_links(values: np.ndarray, bucket: np.ndarray, radius: int) -> list[tuple[int, int]]:
-    """Links that connect what the close pairs connect, without the redundant ones."""
+def group_links(values: np.ndarray, bucket: np.ndarray, radius: int) -> np.ndarray:
+    """Links that connect what the close pairs connect: each position to the first of its group."""
     root = np.arange(len(values))
 
     def top(i: int) -> int:
@@ -172,7 +173,6 @@ def spanning_links(values: np.ndarray, bucket: np.ndarray, radius: int) -> list[
             i = root[i]
         return i
 
-    links = []
     for a, b in close_pairs(values, bucket, radius):
         while len(a):
             ra, rb = root[a], root[b]
@@ -183,10 +183,11 @@ def spanning_links(values: np.ndarray, bucket: np.ndarray, radius: int) -> list[
             _, one = np.unique(ra[apart], return_index=True)
             for i in one.tolist():
                 x, y = top(int(a[i])), top(int(b[i]))
-                if x != y:
-                    root[max(x, y)] = min(x, y)
-                    links.append((int(a[i]), int(b[i])))
-    return links
+                root[max(x, y)] = min(x, y)
+    while (root != root[root]).any():
+        root = root[root]
+    linked = np.flatnonzero(root != np.arange(len(root)))
+    return np.stack([linked, root[linked]], axis=1)
 
 
 def fingerprint_links(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
@@ -215,11 +216,10 @@ def fingerprint_links(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
         bucket, fp = frame["bucket"].to_numpy(), frame["fp"].to_numpy()
         order = np.lexsort((fp, bucket))
         fp = fp[order]
-        links = spanning_links(fp.view(np.uint64), bucket[order], radius)
-        pairs = np.array(links, np.int64).reshape(-1, 2)
+        pairs = group_links(fp.view(np.uint64), bucket[order], radius)
         return pd.DataFrame({"a": fp[pairs[:, 0]], "b": fp[pairs[:, 1]]})
 
-    return placed.groupBy(F.pmod("bucket", F.lit(groups)).alias("group")).applyInPandas(compare, "a long, b long").distinct()
+    return placed.groupBy(F.pmod("bucket", F.lit(groups)).alias("group")).applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
