@@ -89,6 +89,27 @@ def rekey(facts: DataFrame, crosswalk: DataFrame, column: str) -> DataFrame:
     )
 
 
+def votes_by_official_code(votes: DataFrame, cand_lines: DataFrame, mesh: DataFrame) -> DataFrame:
+    """Votes per candidacy and official municipality code.
+
+    Votes of a municipality whose placeholder has no official code stay under
+    the placeholder's own code, so every candidacy keeps its total.
+    """
+    known = placeholder_crosswalk(cand_lines, mesh).where(F.col("codigo_ibge").isNotNull())
+    joined = votes.join(known.select("sg_uf", "cd_municipio", "codigo_ibge"), ["sg_uf", "cd_municipio"], "left")
+    keyed = joined.select(
+        "ano_eleicao",
+        "nr_turno",
+        "sq_candidato",
+        F.coalesce("codigo_ibge", placeholder_code("cd_municipio")).alias("codigo_ibge"),
+        F.col("codigo_ibge").isNull().alias("placeholder"),
+        "votos",
+    )
+    return keyed.groupBy("ano_eleicao", "nr_turno", "sq_candidato", "codigo_ibge", "placeholder").agg(
+        F.sum("votos").cast("long").alias("votos")
+    )
+
+
 def electoral_municipalities(vote_raw: DataFrame) -> DataFrame:
     """Distinct ``(state, electoral code, folded name)`` named in vote files."""
     return (
@@ -123,6 +144,12 @@ def municipality_codes(vote_raw: DataFrame, mesh: DataFrame) -> DataFrame:
     )
 
 
+def named_municipalities(codes: DataFrame, mesh: DataFrame) -> DataFrame:
+    """``codes`` (electoral code -> official code) with the official name ``nome``."""
+    names = kept_mesh(mesh).select(F.col("cd_mun").alias("codigo_ibge"), F.col("nm_mun").alias("nome"))
+    return codes.join(names, "codigo_ibge").select("cd_municipio", "codigo_ibge", "nome")
+
+
 def _prefix_keys(df: DataFrame, name: str) -> DataFrame:
     """Every prefix of length 1..10 of ``name`` (at most ten rows per name)."""
     n = F.least(F.length(name), F.lit(PREFIX_LENGTH))
@@ -210,6 +237,39 @@ def load_census(series: DataFrame, mesh: DataFrame) -> DataFrame:
     )
 
 
+def territory_profile(
+    mesh: DataFrame, census: DataFrame, turnout: DataFrame, resolved: DataFrame, codigo_ibge: str | None = None
+) -> DataFrame:
+    """One sheet per municipality: area, population, households, income,
+    density and electorate; only that of ``codigo_ibge`` if given.
+
+    The electorate is that of each electoral municipality's latest round with a
+    known one. ``resolved`` is what ``resolve_municipalities`` returns.
+    """
+    k = kept_mesh(mesh)
+    if codigo_ibge is not None:
+        k = k.where(F.col("cd_mun") == codigo_ibge)
+    codes = resolved.where("matched").groupBy("sg_uf", "cd_municipio").agg(F.min("codigo_ibge").alias("codigo_ibge"))
+    latest = turnout.where(F.col("aptos").isNotNull()).groupBy("sg_uf", "cd_municipio").agg(
+        F.max_by("aptos", F.struct("ano_eleicao", "nr_turno")).alias("aptos")
+    )
+    electorate = latest.join(codes, ["sg_uf", "cd_municipio"]).groupBy("codigo_ibge").agg(
+        F.sum("aptos").cast("long").alias("eleitorado")
+    )
+    sheets = k.withColumnRenamed("cd_mun", "codigo_ibge").join(census, "codigo_ibge", "left").join(electorate, "codigo_ibge", "left")
+    return sheets.select(
+        "codigo_ibge",
+        F.col("nm_mun").alias("nome"),
+        F.col("sigla_uf").alias("uf"),
+        "area_km2",
+        "populacao",
+        "domicilios",
+        "renda_media",
+        (F.col("populacao") / F.col("area_km2")).alias("densidade_demografica"),
+        "eleitorado",
+    )
+
+
 def boundary_features(mesh: DataFrame, census: DataFrame) -> DataFrame:
     """One map feature per municipality with a geometry, with its population."""
     k = kept_mesh(mesh).where(F.col("geometry").isNotNull())

@@ -242,6 +242,23 @@ def ingest_territories(spark, data_dir):
     return territories.ingest_territories(m.mesh, m.lines)[0]
 
 
+def vote_result_by_territory(spark, data_dir):
+    m = Model(spark, data_dir)
+    return territories.votes_by_official_code(m.votes, m.lines, m.mesh)
+
+
+def territory_profile(spark, data_dir, codigo_ibge=None):
+    m = Model(spark, data_dir)
+    resolved = territories.resolve_municipalities(m.t.zone_votes, m.mesh)
+    return territories.territory_profile(m.mesh, m.census, m.turnout, resolved, codigo_ibge)
+
+
+def votes_by_income(spark, data_dir):
+    m = Model(spark, data_dir)
+    by_code = territories.votes_by_official_code(m.votes, m.lines, m.mesh)
+    return analytics.votes_by_income(by_code, m.candidacies, m.census)
+
+
 def load_census(spark, data_dir):
     return Model(spark, data_dir).census
 
@@ -481,6 +498,7 @@ def candidate_profile(spark, data_dir):
         m.totals,
         analytics.top_municipalities(m.votes),
         m.shares,
+        territories.named_municipalities(m.codes, m.mesh),
     )
 
 

@@ -576,3 +576,15 @@ SELECT person_key, ano_eleicao, CAST(bens AS DECIMAL(16,2)) AS bens,
 FROM py WINDOW w AS (PARTITION BY person_key ORDER BY ano_eleicao)"""
 
 ORACLE_SQL.update({"party_swing": PARTY_SWING_SQL, "asset_evolution": ASSET_EVOLUTION_SQL})
+
+
+VOTE_RESULT_BY_TERRITORY_SQL = f"""WITH {VOTES},
+p AS (SELECT sg_uf, cd_municipio, arg_min(nm_municipio, (arquivo, linha)) AS nome FROM cand_lines
+      WHERE cd_municipio IS NOT NULL AND nm_municipio IS NOT NULL GROUP BY ALL),
+m AS (SELECT sigla_uf, {_fold('nm_mun')} AS nome, max(cd_mun) AS codigo FROM mesh_features WHERE length(cd_mun) >= 6 GROUP BY ALL),
+x AS (SELECT p.sg_uf, p.cd_municipio, m.codigo FROM p JOIN m ON p.sg_uf = m.sigla_uf AND {_fold('p.nome')} = m.nome)
+SELECT v.ano_eleicao, v.nr_turno, v.sq_candidato, coalesce(x.codigo, v.cd_municipio || '00') AS codigo_ibge,
+       x.codigo IS NULL AS placeholder, CAST(sum(v.votos) AS BIGINT) AS votos
+FROM votes v LEFT JOIN x USING (sg_uf, cd_municipio) GROUP BY ALL"""
+
+ORACLE_SQL["vote_result_by_territory"] = VOTE_RESULT_BY_TERRITORY_SQL
