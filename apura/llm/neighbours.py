@@ -3,8 +3,9 @@
 Vectors are filed in lists around centroids. A vector near a boundary is filed
 in several lists, those whose centroid is nearly as close as the nearest one,
 so a query finds it from either side. A query walks a graph over the centroids,
-held in memory, to those nearest to it, and reads the lists whose distance is
-within a ratio of the smallest.
+held in memory, to those nearest to it. It takes the nearest lists that surely
+hold enough other vectors, and reads all lists within a ratio of their distance.
+So a query gets fewer vectors than asked for only if there are no more.
 
 Nearness is the largest inner product, in double precision. One more coordinate
 brings all vectors to equal length, which makes the nearest vector the one with
@@ -31,12 +32,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from apura.llm.rows import let
 from apura.session import materialize
 
 SAMPLE, MAX_LISTS, LIST_SIZE = 50_000, 2048, 200
 #: A vector is filed in up to COPIES lists no farther than BOUNDARY times its nearest.
 COPIES, BOUNDARY = 6, 1.06
-#: A query reads the lists no farther than REACH times its nearest.
+#: A query reads the lists no farther than REACH times the nearest ones that hold enough vectors.
 REACH = 1.13
 #: Centroid neighbours in the graph, and how many the walk keeps open.
 DEGREE, OPEN = 24, 128
@@ -85,31 +87,43 @@ def centroid_graph(centres: np.ndarray, degree: int = DEGREE) -> np.ndarray:
     return np.c_[near, (np.arange(k)[:, None] + steps) % k]
 
 
-def walk(query: np.ndarray, index: Index, reach: float = REACH, least: int = OPEN) -> list[int]:
-    """The centroids within ``reach`` times the smallest distance, by best-first search of the graph.
+def _needed(distance: np.ndarray, held: np.ndarray, k: int) -> float:
+    """The distance within which the lists hold more than ``k`` vectors; infinite if those seen don't."""
+    nearest = distance.argmin()
+    if held[nearest] > k:
+        return distance[nearest]
+    order = np.argsort(distance)
+    enough = np.flatnonzero(np.cumsum(held[order]) > k)
+    return distance[order[enough[0]]] if len(enough) else np.inf
 
-    The search ends once the nearest centroid not yet expanded is out of reach
-    and at least ``least`` have been seen.
+
+def walk(query: np.ndarray, index: Index, held: np.ndarray, k: int, reach: float = REACH, least: int = OPEN) -> list[int]:
+    """The centroids to read for ``k`` vectors besides the query, by best-first search of the graph.
+
+    ``held`` counts each vector in its nearest list only, so lists that hold more
+    than ``k`` together have ``k`` different others. All centroids within ``reach``
+    times the distance of the nearest such lists are read. The search ends once the
+    nearest centroid not yet expanded is out of reach and at least ``least`` have been seen.
     """
     centres, graph = index.centroids, index.graph
     seen = np.zeros(len(centres), bool)
     distance = np.full(len(centres), np.inf)
     todo: list[tuple[float, int]] = []
-    fresh, best, count = np.arange(0, len(centres), max(1, len(centres) // 8)), np.inf, 0
+    fresh, needed, count = np.arange(0, len(centres), max(1, len(centres) // 8)), np.inf, 0
     while True:
         seen[fresh] = True
         count += len(fresh)
         distance[fresh] = np.sqrt(((centres[fresh] - query) ** 2).sum(axis=1))
         for c in fresh.tolist():
             heapq.heappush(todo, (distance[c], c))
-        best = min(best, distance[fresh].min(initial=np.inf))
+        needed = _needed(distance, held, k)
         if not todo:
             break
         d, c = heapq.heappop(todo)
-        if d > reach * best and count >= least:
+        if d > reach * needed and count >= least:
             break
         fresh = np.unique(graph[c][~seen[graph[c]]])
-    return np.flatnonzero(distance <= reach * best).tolist()
+    return np.flatnonzero(distance <= reach * needed).tolist()
 
 
 def usable(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -145,10 +159,10 @@ def _lists_of_members(v: Column, index: Index) -> Column:
     return run(v)
 
 
-def _lists_of_queries(v: Column, index: Index) -> Column:
+def _lists_of_queries(v: Column, index: Index, held: np.ndarray, k: int) -> Column:
     @F.pandas_udf("array<int>")
     def run(batch: pd.Series) -> pd.Series:
-        return batch.map(lambda q: walk(np.r_[q, 0.0], index))
+        return batch.map(lambda q: walk(np.r_[q, 0.0], index, held, k))
 
     return run(v)
 
@@ -162,8 +176,11 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec
     index = fit(rows)
     if index is None:
         return rows.select(F.col("id").alias("query_id"), F.lit(0).alias("rank"), "id", F.lit(0.0).alias("score"))
-    members = materialize(rows.select("id", "v", F.explode(_lists_of_members(F.col("v"), index)).alias("list")))
-    queries = materialize(rows.where(is_query).select(F.col("id").alias("query_id"), F.col("v").alias("q"), F.explode(_lists_of_queries(F.col("v"), index)).alias("list")))
+    members = materialize(rows.select("id", "v", F.posexplode(_lists_of_members(F.col("v"), index)).alias("place", "list")))
+    held = np.zeros(len(index.centroids), int)
+    for row in members.where(F.col("place") == 0).groupBy("list").count().collect():
+        held[row["list"]] = row["count"]
+    queries = materialize(rows.where(is_query).select(F.col("id").alias("query_id"), F.col("v").alias("q"), F.explode(_lists_of_queries(F.col("v"), index, held, k)).alias("list")))
 
     def blocks(frame: DataFrame, name: str) -> DataFrame:
         return frame.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("long").alias(name))
@@ -199,8 +216,12 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec
     keys = ["list", "mb", "qb"]
     near = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(compare, "query_id long, near array<long>, far array<double>")
     # A query has no more than k entries from each list it reads; a vector filed in several lists comes once.
-    merged = near.select("query_id", F.arrays_zip(F.col("far").alias("far"), F.col("near").alias("id")).alias("near")).groupBy("query_id").agg(
-        F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("near")))), 1, k).alias("near")
+    # Sorted, its entries are neighbours: comparing only those keeps the work in line with their number.
+    entries = near.select("query_id", F.arrays_zip(F.col("far").alias("far"), F.col("near").alias("id")).alias("near")).groupBy("query_id").agg(
+        F.sort_array(F.flatten(F.collect_list("near"))).alias("near")
+    )
+    merged = entries.select(
+        "query_id", let(F.col("near"), lambda s: F.slice(F.filter(s, lambda x, i: ~F.get(s, i - 1).eqNullSafe(x)), 1, k)).alias("near")
     )
     return merged.select("query_id", F.posexplode("near").alias("place", "near")).select(
         "query_id", (F.col("place") + 1).alias("rank"), F.col("near.id").alias("id"), (-F.col("near.far")).alias("score")

@@ -200,6 +200,23 @@ def test_neighbours_find_nine_in_ten(spark):
     assert neighbours.search(spark.createDataFrame([], "vec_id long, embedding array<double>"), F.col("id") % 50 == 0).count() == 0
 
 
+def test_neighbours_of_a_small_group_are_filled_up(spark):
+    """A group smaller than the number asked for has a list of its own, as all vectors have the same length."""
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(scale=0.01, size=(400, 8))
+    vectors[:395, 0] += 1
+    vectors[395:, 1] += 1
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.search(rows, F.col("id").isin(0, 396, 399)).collect()
+    for q in (0, 396, 399):
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        assert [r.id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] == np.argsort(-scores)[:20].tolist()
+    few = neighbours.search(rows.where("vec_id >= 390"), F.col("id") == 399)
+    assert few.count() == 9
+
+
 def test_surrogates_keep_identity_and_format(spark):
     """Names, addresses and numbers are made up for the test."""
     rows = [
