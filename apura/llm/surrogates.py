@@ -5,7 +5,14 @@ form of address are detected and replaced by others of the same type and
 format: separators stay where they were, a valid card number stays valid, and
 a name keeps its gender, script and number of words.
 
-One person or number gets one surrogate everywhere in the corpus, also where it
+Given and family names have surrogates of their own, so a person is the same with
+and without given name. Once a document names somebody after a form of address,
+each capitalised mention of these names in it is replaced, wherever it stands. What
+follows the last space is the family name; a name that is somebody's family name
+is one throughout the document. Initials become other initials. Words such as
+"von" stay.
+
+One name or number gets one surrogate everywhere in the corpus, also where it
 is written differently. Surrogates are drawn from the key; those that two
 entities share, or that occur in the corpus themselves, are drawn again for all
 but one, so different entities stay different.
@@ -47,38 +54,82 @@ FAMILY = {
 }
 
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
+_UPPER = f"[{''.join(c for c in map(chr, range(0x10000)) if c.isalpha() and c.isupper())}]"
+#: A capitalised word, also one like O'Brien, but neither a form of address nor the start of an e-mail address.
+_WORD = rf"(?!(?:{_TITLE})\b)(?:{_UPPER}[^\W\d_]*(?:['’]{_UPPER}[^\W\d_]+)+|{_UPPER}[^\W\d_]+)(?![^\W\d_]|@)"
+_INITIAL = rf"(?:{_UPPER}\. ?|(?!I ){_UPPER} )"
+_PARTICLE = r"(?:(?:v[ao]n(?: de[nr]?)?|de(?: la| las| los)?|del|della|di|da|dos|du) )"
+_NAME = rf"{_INITIAL}*{_PARTICLE}?{_WORD}"
 PATTERNS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     "card": r"(?<![\w.-])\d{4}(?P<s>[ -]?)\d{4}(?P=s)\d{4}(?P=s)\d{4}(?![\w-])",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\d{3}[ .-]\d{3}[ .-]\d{4})(?!\w)",
-    "name": rf"(?<!\w)(?:{_TITLE})\.? (?P<name>[^\W\d_]+(?:[ -][^\W\d_]+)?)",
+    "name": rf"(?<!\w)(?:{_TITLE})\.? (?:(?:Dr|Prof)\.? )*(?P<name>{_NAME}(?:[ -]{_NAME})*|{_UPPER}(?!\w))",
 }
 #: True of every text that any of the patterns finds something in.
 MAYBE = rf"@|\d[ .()-]?\d[ .()-]?\d|\d\.\d|(?:{_TITLE})\.? "
 _FIND = re.compile("|".join(f"(?P<{kind}_>{p})" for kind, p in PATTERNS.items()))
 
 
-def entities(text: str | None) -> Iterator[tuple[str, str, int, int]]:
-    """Type, canonical value and span of each entity: equal values are one entity however written."""
-    for m in _FIND.finditer(text or ""):
-        kind = m.lastgroup.rstrip("_") if m.lastgroup.endswith("_") else next(k for k in PATTERNS if m[f"{k}_"])
-        start, end = m.span("name") if kind == "name" else m.span()
-        found = text[start:end]
+_PART = re.compile(rf"(?<!\w)(?:{_WORD}|{_UPPER}(?!\w))")
+
+#: Type, canonical value and span: equal values are one entity however written.
+Entity = tuple[str, str, int, int]
+
+
+def _name_parts(m: re.Match) -> list[Entity]:
+    """The given and family names after a form of address."""
+    title = re.match(r"\w+", m[0])[0]
+    gender, script = next(k for k, titles in TITLES.items() if title in titles)
+    last = m.string.rfind(" ", *m.span("name"))
+    return [
+        ("family", f"{script}/{_plain(p[0])}", *p.span()) if p.start() > last else ("given", f"{gender}/{script}/{_plain(p[0])}", *p.span())
+        for p in _PART.finditer(m.string, *m.span("name"))
+    ]
+
+
+def _plain(word: str) -> str:
+    return word.lower().replace("’", "'")
+
+
+def _known_names(text: str, start: int, end: int, known: dict[str, tuple[str, str]]) -> Iterator[list[Entity]]:
+    """Mentions of known names between two places, also with an s at their end."""
+    mention: list[Entity] = []
+    for m in _PART.finditer(text, start, end):
+        word = _plain(m[0])
+        name = word if word in known else word.removesuffix("s")
+        if name not in known:
+            continue
+        if mention and text[mention[-1][3] : m.start()] not in (" ", "-"):
+            yield mention
+            mention = []
+        mention.append((*known[name], m.start(), m.start() + len(name)))
+    if mention:
+        yield mention
+
+
+def mentions(text: str | None) -> list[list[Entity]]:
+    """What to replace, in order. A name is one mention with an entity for each of its parts."""
+    text, found = text or "", []
+    for m in _FIND.finditer(text):
+        kind = m.lastgroup.rstrip("_")
         if kind == "name":
-            # Only capitalised words are a name; an ordinary word may follow the last of them.
-            names = re.match(r"[^\W\d_]+(?:[ -][^\W\d_]+)?", found)[0]
-            parts = re.split(r"([ -])", names)
-            if not parts[0][0].isupper():
-                continue
-            kept = names if len(parts) == 1 or parts[2][0].isupper() else parts[0]
-            title = re.match(r"\w+", m[0])[0]
-            gender, script = next(k for k, titles in TITLES.items() if title in titles)
-            yield kind, f"{gender}/{script}/{kept.lower().replace('-', ' ')}", start, start + len(kept)
-        elif kind in ("card", "phone"):
-            yield kind, re.sub(r"\D", "", found), start, end
+            found.append(_name_parts(m))
         else:
-            yield kind, found.lower(), start, end
+            found.append([(kind, re.sub(r"\D", "", m[0]) if kind in ("card", "phone") else m[0].lower(), *m.span())])
+    names = [e for parts in found for e in parts if e[0] in ("given", "family")]
+    if not names:
+        return found
+    words = [(_plain(text[start:end]), (kind, value)) for kind, value, start, end in names if end - start > 1]
+    families = {word: name for word, name in words if name[0] == "family"}
+    known = dict(words) | families
+    out, at = [], 0
+    for parts in found:
+        out += _known_names(text, at, parts[0][2], known)
+        out.append([(*families.get(_plain(text[e[2] : e[3]]), e[:2]), *e[2:]) for e in parts])
+        at = parts[-1][3]
+    return [*out, *_known_names(text, at, len(text), known)]
 
 
 def _luhn(digits: str) -> bool:
@@ -102,12 +153,16 @@ def surrogate(kind: str, value: str, key: str, attempt: int = 0) -> str:
         return f"{body}@{('mail', 'post', 'inbox')[draw(3)]}.example.{('com', 'net', 'org')[draw(3)]}"
     if kind == "ip":
         return ".".join(str(1 + draw(254)) for _ in range(4))
-    if kind == "name":
-        gender, script, name = value.split("/")
+    # Names get longer with each attempt, so there are enough for any number of people.
+    if kind == "given":
+        gender, script, _ = value.split("/")
+        names = GIVEN[gender, script]
+        return f"{gender}/{script}/{''.join(names[draw(len(names))] for _ in range(1 + attempt)).lower()}"
+    if kind == "family":
+        script = value.partition("/")[0]
         starts, middles, ends = FAMILY[script]
-        family = starts[draw(len(starts))] + "".join(middles[draw(len(middles))] + ends[draw(len(ends))] for _ in range(1 + attempt // 4))
-        given = GIVEN[gender, script][draw(len(GIVEN[gender, script]))]
-        return f"{gender}/{script}/{(f'{given} {family}' if ' ' in name else family).lower()}"
+        rest = "".join(middles[draw(len(middles))] + ends[draw(len(ends))] for _ in range(1 + attempt))
+        return f"{script}/{(starts[draw(len(starts))] + rest).lower()}"
     # The first digit of a phone number is most often its country's; numbers keep whether they start with zero.
     kept = value[0] if kind == "phone" or value[0] == "0" else str(1 + draw(9))
     digits = kept + "".join(str(draw(10)) for _ in value[1:])
@@ -118,10 +173,11 @@ def surrogate(kind: str, value: str, key: str, attempt: int = 0) -> str:
 
 def rewrite(kind: str, written: str, new: str) -> str:
     """``new`` in the form in which the original was written."""
-    if kind == "name":
-        separator = "-" if "-" in written else " "
-        parts = [p.upper() if written.isupper() and len(written) > 1 else p.capitalize() for p in new.rpartition("/")[2].split(" ")]
-        return separator.join(parts)
+    if kind in ("given", "family"):
+        name = new.rpartition("/")[2]
+        if len(written) == 1:
+            return name[0].upper()
+        return name.upper() if written.isupper() else name.capitalize()
     if kind in ("card", "phone"):
         digits = iter(new)
         return re.sub(r"\d", lambda _: next(digits), written)
@@ -163,7 +219,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     @F.pandas_udf("array<struct<kind: string, value: string>>")
     def detect(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [{"kind": k, "value": v} for k, v in dict.fromkeys(e[:2] for e in entities(t))])
+        return texts.map(lambda t: [{"kind": k, "value": v} for k, v in dict.fromkeys(e[:2] for parts in mentions(t) for e in parts)])
 
     @F.pandas_udf("struct<text: string, n: long>")
     def replace(texts: pd.Series, known: pd.Series) -> pd.DataFrame:
@@ -171,16 +227,18 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         for text, pairs in zip(texts, known, strict=True):
             new = {(p["kind"], p["value"]): p["new"] for p in pairs}
             parts, at, n = [], 0, 0
-            for kind, value, start, end in entities(text):
-                parts += [text[at:start], rewrite(kind, text[start:end], new[kind, value])]
-                at, n = end, n + 1
+            for mention in mentions(text):
+                for kind, value, start, end in mention:
+                    parts += [text[at:start], rewrite(kind, text[start:end], new[kind, value])]
+                    at = end
+                n += 1
             out.append(("".join([*parts, text[at:]]), n))
         return pd.DataFrame(out, columns=["text", "n"])
 
     suspect = docs.where(maybe)
-    mentions = materialize(suspect.select(row_key().alias("row"), F.explode(detect("text")).alias("e")).select("row", "e.kind", "e.value").distinct())
-    assigned = assign(materialize(mentions.select("kind", "value").distinct()), key)
-    by_row = mentions.join(assigned, ["kind", "value"]).groupBy("row").agg(F.collect_list(F.struct("kind", "value", "new")).alias("known"))
+    found = materialize(suspect.select(row_key().alias("row"), F.explode(detect("text")).alias("e")).select("row", "e.kind", "e.value").distinct())
+    assigned = assign(materialize(found.select("kind", "value").distinct()), key)
+    by_row = found.join(assigned, ["kind", "value"]).groupBy("row").agg(F.collect_list(F.struct("kind", "value", "new")).alias("known"))
     joined = join_decisions(suspect, by_row).withColumn("known", F.coalesce("known", F.array().cast("array<struct<kind:string,value:string,new:string>>")))
     changed = joined.withColumn("r", replace("doc.text", "known")).select("doc.*", F.col("r").alias("_r"))
     changed = changed.withColumns({"text": F.col("_r.text"), "n_replaced": F.col("_r.n")}).drop("_r")

@@ -235,6 +235,27 @@ def test_surrogates_keep_identity_and_format(spark):
     assert len({out[10 + k].text for k in range(40)}) == 40
 
 
+def test_surrogates_cover_whole_names_and_later_mentions(spark):
+    """People are made up for the test."""
+    rows = [
+        (1, "Herr Jean-Luc Picard kam. Picard ging, sagte Frau Anna Maria Holm. I saw PICARD and Anna Holm's dog."),
+        (2, "I told Frau Holm I was late. Herr Dr. Ludwig van Picard knew Holm. Picard and holm oaks."),
+        (3, "Picard and Holm without any form of address."),
+    ] + [(10 + k, f"Frau {chr(65 + k % 26)}{'aeiou'[k // 26]}nka Holm") for k in range(100)]
+    out = {r.doc_id: r for r in surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    name = r"[A-Z][a-z]+"
+    first = re.fullmatch(
+        rf"Herr ({name}-{name}) ({name}) kam\. \2 ging, sagte Frau ({name}) ({name}) ({name})\. I saw ([A-Z]+) and \3 \5's dog\.", out[1].text
+    )
+    second = re.fullmatch(rf"I told Frau ({name}) I was late\. Herr Dr\. ({name}) van ({name}) knew \1\. \3 and holm oaks\.", out[2].text)
+    assert first and second and first[6] == first[2].upper()
+    assert (second[1], second[3]) == (first[5], first[2])
+    assert not re.search("Jean|Luc|Picard|Anna|Maria|Holm|Ludwig", out[1].text + out[2].text)
+    assert (out[1].n_replaced, out[2].n_replaced, out[3].n_replaced) == (5, 4, 0) and out[3].text == rows[2][1]
+    others = [out[10 + k].text.split() for k in range(100)]
+    assert len({given for _, given, _ in others}) == 100 and {family for *_, family in others} == {first[5]}
+
+
 def test_url_rules_and_model(spark):
     rows = [(f"http://{'casino' if k % 2 else 'garden'}{k}.example.{t}/{p}/1", k % 2) for k in range(60) for t, p in (("com", "en"), ("org", "es"))]
     model = url_filter.train(spark.createDataFrame(rows, "url string, blocked int"))
