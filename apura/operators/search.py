@@ -36,6 +36,11 @@ SEARCH_FIELDS = ["titulo", "subtitulo", "partido_sigla", "partido_nome", "uf", "
 ONE_TYPO_FROM = 4
 TWO_TYPOS_FROM = 8
 
+# The document column that each list of a request filters on.
+FACETS = {"ufs": "uf", "partidos": "partido_sigla", "situacoes": "situacao", "cargos": "cargo_codigo", "anos": "eleicao_ano"}
+# What a request can order its hits by, as ``key:asc`` or ``key:desc``.
+SORT_KEYS = ["votos_totais", "populacao", "titulo"]
+
 DOC_COLUMNS = [
     "id",
     "tipo",
@@ -112,16 +117,82 @@ def build_search_documents(candidacies: DataFrame, parties: DataFrame, mesh_kept
     return cand.unionByName(muni).unionByName(party)
 
 
+def with_search_details(documents: DataFrame, candidacies: DataFrame, votes: DataFrame, census: DataFrame) -> DataFrame:
+    """Documents plus what only searching needs: a candidacy's full name, office
+    and total votes, and a municipality's population."""
+    key = ["ano_eleicao", "nr_turno", "sq_candidato"]
+    totals = votes.groupBy(*key).agg(F.sum("votos").alias("_v"))
+    cand = candidacies.join(totals, key, "left").select(
+        F.concat_ws(
+            "_",
+            F.lit("candidato"),
+            F.col("ano_eleicao").cast("string"),
+            F.col("nr_turno").cast("string"),
+            "cd_tipo_eleicao",
+            "sq_candidato",
+        ).alias("id"),
+        "nome",
+        F.col("ds_cargo").alias("cargo_descricao"),
+        F.coalesce("_v", F.lit(0)).cast("long").alias("votos_totais"),
+    )
+    return documents.join(cand, "id", "left").join(census.select("codigo_ibge", "populacao"), "codigo_ibge", "left")
+
+
+def with_options(queries: DataFrame, options: DataFrame) -> DataFrame:
+    """Requests with their facet filters and order; those without a row in ``options`` have none."""
+    return queries.join(options.select("query_id", *FACETS, "ordem"), "query_id", "left")
+
+
 def prepare_queries(queries: DataFrame) -> DataFrame:
-    """Trimmed text, requested types (null = all) and the number of hits asked for (default 20, at least 1)."""
+    """Trimmed text, requested types (null = all) and the number of hits asked for (default 20, at least 1).
+
+    Facet filters and the order are kept where requests have them.
+    """
     limit = F.greatest(F.coalesce(F.col("max_hits"), F.lit(DEFAULT_LIMIT)), F.lit(1))
-    return queries.select("query_id", strip_space("q").alias("q"), "tipos", limit.cast("int").alias("limite"))
+    return queries.select("query_id", strip_space("q").alias("q"), "tipos", limit.cast("int").alias("limite"), *_options(queries))
 
 
 def _type_allowed(tipo: Column) -> Column:
     return F.col("tipos").isNull() | F.array_contains(F.col("tipos"), tipo)
 
 
+def _options(queries: DataFrame) -> list[str]:
+    return [c for c in (*FACETS, "ordem") if c in queries.columns]
+
+
+def _hit_columns(queries: DataFrame) -> list[str]:
+    """The document columns that hits are shown, filtered and ordered by."""
+    asked = [FACETS[c] for c in FACETS if c in queries.columns] + (SORT_KEYS if "ordem" in queries.columns else [])
+    return list(dict.fromkeys(["id", "tipo", "titulo", "subtitulo", *asked]))
+
+
+def _allowed(queries: DataFrame) -> Column:
+    """Whether a hit has a requested type and passes every facet filter; an empty list filters nothing."""
+    ok = _type_allowed(F.col("tipo"))
+    for wanted, facet in FACETS.items():
+        if wanted in queries.columns:
+            ok &= F.col(wanted).isNull() | (F.size(wanted) == 0) | F.array_contains(F.col(wanted), F.col(facet))
+    return ok
+
+
+def _requested_order(queries: DataFrame) -> list[Column]:
+    """Sort columns of each request's own order; documents without the key come last."""
+    if "ordem" not in queries.columns:
+        return []
+
+    def of(direction: str, keys: dict[str, Column]) -> Column:
+        return F.coalesce(*[F.when(F.col("ordem") == f"{key}:{direction}", value) for key, value in keys.items()])
+
+    numbers = {key: F.col(key) for key in ("votos_totais", "populacao")}
+    title = {"titulo": F.lower(remove_accents("titulo"))}
+    return [
+        F.asc_nulls_last(of("asc", numbers)),
+        F.desc_nulls_last(of("desc", numbers)),
+        F.asc_nulls_last(of("asc", title)),
+        F.desc_nulls_last(of("desc", title)),
+    ]
+
+
 # --------------------------------------------------------------------------
 # Fuzzy search (trigram similarity or substring)
 
@@ -255,8 +326,8 @@ def fuzzy_search(queries: DataFrame, documents: DataFrame) -> DataFrame:
         | ((F.col("tipo") == "municipio") & (F.col("kind") == "titulo"))
         | ((F.col("tipo") == "partido") & (F.col("kind") == "partido_nome"))
     ).select("id", F.col("text").alias("_score_text"))
-    docs = documents.select("id", "tipo", "titulo", "subtitulo").join(score_text, "id", "left")
-    scored = hits.join(docs, "id").join(q, "query_id").where(_type_allowed(F.col("tipo")))
+    docs = documents.select(*_hit_columns(q)).join(score_text, "id", "left")
+    scored = hits.join(docs, "id").join(q, "query_id").where(_allowed(q))
     scored = scored.withColumn(
         "score", trigram_similarity(trigrams("q"), trigrams(F.coalesce(F.col("_score_text"), F.lit(""))))
     )
@@ -267,7 +338,7 @@ def fuzzy_search(queries: DataFrame, documents: DataFrame) -> DataFrame:
         .otherwise(F.lit(PARTY_QUOTA))
     )
     scored = scored.withColumn("_group", group).withColumn("_quota", quota)
-    per_type = rank_within(scored, ["query_id", "tipo"], [F.desc("score"), F.asc("titulo"), F.asc("id")], "_r")
+    per_type = rank_within(scored, ["query_id", "tipo"], [F.desc("score"), *_requested_order(q), F.asc("titulo"), F.asc("id")], "_r")
     per_type = per_type.where(F.col("_r") <= F.col("_quota"))
     out = rank_within(per_type, ["query_id"], [F.asc("_group"), F.asc("_r")]).where(F.col("rank") <= F.col("limite"))
     return out.select("query_id", "rank", "id", "tipo", "titulo", "subtitulo", F.round("score", 4).alias("score"))
@@ -347,8 +418,9 @@ def ranked_search(
     queries: DataFrame, documents: DataFrame, fields: list[str] | None = None, limit_col: str = "limite"
 ) -> DataFrame:
     """Typo-tolerant ranked search: documents ordered by matched words (desc),
-    typos (asc), proximity of matched words (asc), best attribute (asc) and
-    exact words (desc), then title and id; filtered by the requested types."""
+    typos (asc), proximity of matched words (asc), best attribute (asc), the
+    request's own order and exact words (desc), then title and id; filtered by
+    the requested types and facets before ranking."""
     fields = fields or SEARCH_FIELDS
     q = prepare_queries(queries)
     qw = q.select("query_id", F.posexplode(_words(F.col("q"))).alias("qpos", "qword"))
@@ -371,13 +443,14 @@ def ranked_search(
         F.min("attr").alias("attribute"),
         F.sum("exact").alias("exactness"),
     )
-    docs = documents.select("id", "tipo", "titulo", "subtitulo")
-    scored = per_doc.join(docs, "id").join(q, "query_id").where(_type_allowed(F.col("tipo")))
+    docs = documents.select(*_hit_columns(q))
+    scored = per_doc.join(docs, "id").join(q, "query_id").where(_allowed(q))
     order = [
         F.desc("words"),
         F.asc("typos"),
         F.asc("proximity"),
         F.asc("attribute"),
+        *_requested_order(q),
         F.desc("exactness"),
         F.asc("titulo"),
         F.asc("id"),

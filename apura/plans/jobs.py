@@ -172,6 +172,18 @@ class Model:
 
         return self._get("search_documents", build)
 
+    @property
+    def detailed_documents(self) -> DataFrame:
+        """Documents with all that requests can search, filter and order by, written once."""
+        return self._get(
+            "detailed_documents",
+            lambda: materialize(search.with_search_details(self.documents, self.candidacies, self.votes, self.census)),
+        )
+
+    @property
+    def search_requests(self) -> DataFrame:
+        return self._get("search_requests", lambda: search.with_options(self.t.search_queries, self.t.search_options))
+
 
 def _top_candidacies(m: Model, n: int, ano: int, turno: int, cd_cargo: int) -> list[tuple[int, int, str]]:
     """The ``n`` most voted candidacies of one election and office.
@@ -516,7 +528,7 @@ def fuzzy_search(spark, data_dir):
 
 def ranked_search(spark, data_dir):
     m = Model(spark, data_dir)
-    return search.ranked_search(m.t.search_queries, m.search_index)
+    return search.ranked_search(m.search_requests, m.detailed_documents)
 
 
 def suggest_titles(spark, data_dir):
@@ -526,7 +538,7 @@ def suggest_titles(spark, data_dir):
 
 def global_search(spark, data_dir):
     m = Model(spark, data_dir)
-    return search.global_search(m.t.search_queries, m.search_documents)
+    return search.global_search(m.search_requests, m.detailed_documents)
 
 
 # -------------------------------------------------------------- planning

@@ -113,3 +113,40 @@ def test_fuzzy_search_quotas_and_limits(spark):
     assert len(by_q[1]) <= 3 and all(r["tipo"] == "candidato" for r in by_q[1])
     assert [r["tipo"] for r in by_q[2]] == ["municipio"]
     assert any(r["id"] == "partido_PV_43" for r in by_q[3])
+
+
+def test_requests_filter_and_order_their_hits(spark):
+    docs = spark.createDataFrame(
+        [
+            ("c1", "candidato", "Ana Lima", "PV", "SP", "PV", "ELEITO", 13, 2020, "VEREADOR", 5, None),
+            ("c2", "candidato", "Ana Melo", "PV", "RJ", "PV", "ELEITO", 11, 2020, "PREFEITO", 90, None),
+            ("c3", "candidato", "Ana Nunes", "PX", "SP", "PX", "SUPLENTE", 13, 2024, "VEREADOR", 40, None),
+            ("m1", "municipio", "Ana Rica", "SP", "SP", None, None, None, None, None, None, 100),
+            ("m2", "municipio", "Ana Velha", "MG", "MG", None, None, None, None, None, None, 900),
+        ],
+        "id string, tipo string, titulo string, subtitulo string, uf string, partido_sigla string, situacao string, "
+        "cargo_codigo int, eleicao_ano int, cargo_descricao string, votos_totais long, populacao long",
+    ).withColumns({"nome": F.col("titulo"), "partido_nome": F.lit(None).cast("string"), "codigo_ibge": F.lit(None).cast("string")})
+    cases = [
+        ("ana", {}, ["c1", "c2", "c3", "m1", "m2"]),
+        ("ana", {"ufs": ["SP"]}, ["c1", "c3", "m1"]),
+        ("ana", {"partidos": ["PV"]}, ["c1", "c2"]),
+        ("ana", {"situacoes": ["SUPLENTE"]}, ["c3"]),
+        ("ana", {"cargos": [11]}, ["c2"]),
+        ("ana", {"anos": [2020], "ufs": []}, ["c1", "c2"]),
+        ("ana", {"ordem": "votos_totais:desc"}, ["c2", "c3", "c1", "m1", "m2"]),
+        ("ana", {"ordem": "votos_totais:asc", "limit": 2}, ["c1", "c3"]),
+        ("ana", {"ordem": "populacao:desc"}, ["m2", "m1", "c1", "c2", "c3"]),
+        ("ana", {"ordem": "titulo:desc"}, ["m2", "m1", "c3", "c2", "c1"]),
+        ("prefeito", {}, ["c2"]),
+    ]
+    queries = spark.createDataFrame([(i, q, None, o.get("limit")) for i, (q, o, _) in enumerate(cases)], "query_id long, q string, tipos array<string>, max_hits int")
+    options = spark.createDataFrame(
+        [(i, *(o.get(c) for c in (*search.FACETS, "ordem"))) for i, (_, o, _) in enumerate(cases) if o],
+        "query_id long, ufs array<string>, partidos array<string>, situacoes array<string>, cargos array<int>, anos array<int>, ordem string",
+    )
+    requests = search.with_options(queries, options)
+    ranked = search.ranked_search(requests, docs).orderBy("rank").collect()
+    assert [[r.id for r in ranked if r.query_id == i] for i in range(len(cases))] == [ids for *_, ids in cases]
+    fuzzy = search.fuzzy_search(requests.where("query_id = 1"), docs).collect()
+    assert {r.id for r in fuzzy} == {"c1", "c3", "m1"}
