@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apura.llm import byte_bpe, language_model, line_dedup, mixing, neighbours, quality_rules, secrets, simhash, surrogates
+from apura.llm import byte_bpe, hard_negatives, language_id, language_model, lexical_search, line_dedup, mixing, neighbours, quality_rules, secrets, simhash, surrogates
 from apura.sources.tables import read_table
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -92,3 +92,24 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def without_personal_data(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
     """Documents with surrogates for personal data. Pass a secret key where results are published."""
     return surrogates.replace_personal_data(read_table(spark, folder, "documents"), key).select("doc_id", "text", "n_replaced")
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, where every seventh has a wrong label."""
+    vectors = read_table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(vectors.withColumn("label", label), F.col("id") % 100 == 0)
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned from two thirds of the labelled ones."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = language_id.train(docs.where(~F.col("held_out")))
+    found = docs.select("doc_id", "held_out", language_id.identify(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted")
