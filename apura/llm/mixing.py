@@ -12,7 +12,7 @@ holds a third of all rows is drawn by many tasks. What a block leaves open (two
 documents at most) meets the leftovers of the other blocks in the next pass.
 
 A null text has size 0. A null source is a source of its own, the last in
-order. Rows equal in id and text are taken equally often. Sources whose texts
+order. Rows equal in id, text and source are taken equally often. Sources whose texts
 are all empty get the target 0. Random choices depend on the rows and the seed
 alone, so reruns agree.
 """
@@ -23,10 +23,10 @@ import math
 import random
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apura.llm.rows import join_decisions, row_key, words
+from apura.llm.rows import words
 from apura.operators.common import global_rank, null_safe_join
 from apura.session import materialize
 
@@ -163,9 +163,14 @@ def copies(sizes: DataFrame, targets: DataFrame, seed: int = 0, block: int = BLO
     return done.select("row", (F.col("whole") + F.col("p")).cast("int").alias("copies"))
 
 
+def _row() -> Column:
+    """Rows that share id and text but not their source are drawn for each source."""
+    return F.xxhash64("doc_id", "text", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
+
+
 def plan_mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     """Per document: ``row``, ``doc_id``, ``size``, ``source_size``, ``target`` and ``copies``."""
-    sizes = materialize(docs.select(row_key().alias("row"), "doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")))
+    sizes = materialize(docs.select(_row().alias("row"), "doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")))
     targets = materialize(source_targets(sizes))
     return null_safe_join(sizes, targets, ["source"]).join(copies(sizes, targets, seed), "row")
 
@@ -173,4 +178,5 @@ def plan_mix(docs: DataFrame, seed: int = 0) -> DataFrame:
 def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it, with its columns unchanged."""
     plan = plan_mix(docs, seed).where("copies > 0").select("row", "copies").distinct()
-    return join_decisions(docs, plan, "inner").select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
+    packed = docs.select(_row().alias("row"), F.struct("*").alias("doc"))
+    return packed.join(plan, "row").select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
