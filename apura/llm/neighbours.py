@@ -18,7 +18,9 @@ vector that occurs very often makes more tasks, not longer ones.
 
 Vectors that are null, zero or of another length than most, and those with null
 or non-finite components, take no part. Ties go to the smaller id. Rows
-that repeat an id and vector count once. An empty table gives an empty result.
+that repeat an id and vector count once; those that share only their id count
+each, but not for one another, and a query that does so is answered for each of
+its vectors. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -172,7 +174,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec
 
     ``is_query`` is a condition on the column ``id``.
     """
-    rows = materialize(usable(vectors, id_col, vector_col).dropDuplicates(["id"]))
+    rows = materialize(usable(vectors, id_col, vector_col).distinct())
     index = fit(rows)
     if index is None:
         return rows.select(F.col("id").alias("query_id"), F.lit(0).alias("rank"), "id", F.lit(0.0).alias("score"))
@@ -180,7 +182,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec
     held = np.zeros(len(index.centroids), int)
     for row in members.where(F.col("place") == 0).groupBy("list").count().collect():
         held[row["list"]] = row["count"]
-    queries = materialize(rows.where(is_query).select(F.col("id").alias("query_id"), F.col("v").alias("q"), F.explode(_lists_of_queries(F.col("v"), index, held, k)).alias("list")))
+    queries = materialize(rows.where(is_query).select(F.col("id").alias("query_id"), F.xxhash64("id", "v").alias("query"), F.col("v").alias("q"), F.explode(_lists_of_queries(F.col("v"), index, held, k)).alias("list")))
 
     def blocks(frame: DataFrame, name: str) -> DataFrame:
         return frame.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("long").alias(name))
@@ -191,33 +193,34 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec
         "list", F.pmod(F.xxhash64("id"), "m").alias("mb"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("qb"), "id", "v"
     )
     right = queries.join(plan, "list").select(
-        "list", F.explode(F.sequence(F.lit(0).cast("long"), F.col("m") - 1)).alias("mb"), F.pmod(F.xxhash64("query_id"), "n").alias("qb"), "query_id", "q"
+        "list", F.explode(F.sequence(F.lit(0).cast("long"), F.col("m") - 1)).alias("mb"), F.pmod(F.xxhash64("query_id"), "n").alias("qb"), "query_id", "query", "q"
     )
 
     def compare(ours: pd.DataFrame, theirs: pd.DataFrame) -> pd.DataFrame:
         """Each query's best of one block of a list, as one row."""
         if not len(ours) or not len(theirs):
-            return pd.DataFrame({"query_id": [], "near": [], "far": []})
+            return pd.DataFrame({"query_id": [], "query": [], "near": [], "far": []})
         ids, matrix = ours["id"].to_numpy(), np.stack(ours["v"].to_list())
         found = []
         for part in np.array_split(np.arange(len(theirs)), len(theirs) * len(ids) // 4_000_000 + 1):
-            q, names = np.stack(theirs["q"].iloc[part].to_list()), theirs["query_id"].iloc[part].to_numpy()
+            some = theirs.iloc[part]
+            q, names = np.stack(some["q"].to_list()), some["query_id"].to_numpy()
             scores = q @ matrix.T
             scores[names[:, None] == ids] = -np.inf
-            for name, vector, row in zip(names.tolist(), q, scores, strict=True):
+            for name, query, vector, row in zip(names.tolist(), some["query"].tolist(), q, scores, strict=True):
                 # A matrix product rounds by its shape. It only chooses, with a margin, whom to measure exactly.
                 edge = np.partition(row, -k)[-k] if len(row) > k else -np.inf
                 close = np.flatnonzero((row >= edge - 1e-9 * max(abs(edge), 1e-300)) & (row > -np.inf) if edge > -np.inf else row > -np.inf)
                 exact = -(matrix[close] * vector).sum(axis=1)
                 best = np.lexsort((ids[close], exact))[:k]
-                found.append((name, ids[close[best]].tolist(), exact[best].tolist()))
-        return pd.DataFrame(found, columns=["query_id", "near", "far"])
+                found.append((name, query, ids[close[best]].tolist(), exact[best].tolist()))
+        return pd.DataFrame(found, columns=["query_id", "query", "near", "far"])
 
     keys = ["list", "mb", "qb"]
-    near = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(compare, "query_id long, near array<long>, far array<double>")
+    near = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(compare, "query_id long, query long, near array<long>, far array<double>")
     # A query has no more than k entries from each list it reads; a vector filed in several lists comes once.
     # Sorted, its entries are neighbours: comparing only those keeps the work in line with their number.
-    entries = near.select("query_id", F.arrays_zip(F.col("far").alias("far"), F.col("near").alias("id")).alias("near")).groupBy("query_id").agg(
+    entries = near.select("query_id", "query", F.arrays_zip(F.col("far").alias("far"), F.col("near").alias("id")).alias("near")).groupBy("query_id", "query").agg(
         F.sort_array(F.flatten(F.collect_list("near"))).alias("near")
     )
     merged = entries.select(
