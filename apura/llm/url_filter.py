@@ -6,7 +6,9 @@ apart by a prefix, and is trained from a small table of labelled URLs.
 The host is what stands between the first ``://`` and the next ``/``, ``?`` or
 ``#``, with A-Z lower-cased; the path follows up to ``?`` or ``#``. A null URL
 and one without ``://`` have neither, and are allowed. Repeated URLs are judged
-alike. At most ``MAX_LABELLED`` labelled rows are used, the first by hash.
+alike. At most ``MAX_LABELLED`` labelled rows are used, the first by hash. Where
+these are all of one kind, or there are none, there is no model: the rules
+decide, and the rest is allowed.
 """
 
 from __future__ import annotations
@@ -64,25 +66,29 @@ def _featured(urls: DataFrame, url_col: str) -> DataFrame:
     return urls.withColumn("_grams", n_grams(host(F.col(url_col)), path(F.col(url_col))))
 
 
-def train(labelled: DataFrame) -> PipelineModel:
+def train(labelled: DataFrame) -> PipelineModel | None:
     """Fit the regression to rows of ``url`` and ``blocked`` (0 or 1); rows with a null are left out."""
     sample = labelled.select("url", F.col("blocked").cast("double").alias("blocked")).dropna()
     sample = sample.orderBy(F.xxhash64("url"), "url", "blocked").limit(MAX_LABELLED)
     hashing = HashingTF(inputCol="_grams", outputCol="_features", numFeatures=FEATURES, binary=True)
     rows = hashing.transform(_featured(sample, "url")).select("_features", "blocked").cache()
+    if rows.select("blocked").distinct().count() < 2:
+        rows.unpersist()
+        return None
     model = LogisticRegression(featuresCol="_features", labelCol="blocked", probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_verdict", regParam=0.01, maxIter=50).fit(rows)
     rows.unpersist()
     return PipelineModel([hashing, model])
 
 
-def judge(urls: DataFrame, model: PipelineModel, rules=RULES) -> DataFrame:
+def judge(urls: DataFrame, model: PipelineModel | None, rules=RULES) -> DataFrame:
     """Adds ``host``, ``path``, ``rule``, ``blocked_probability`` and ``verdict`` to rows with a ``url``.
 
     Columns of these names in the input are replaced.
     """
     packed = urls.select(F.struct("*").alias("_row"), F.col("url").alias("_url"))
-    scored = model.transform(_featured(packed, "_url"))
-    parts = scored.select("_row", host(F.col("_url")).alias("_host"), path(F.col("_url")).alias("_path"), F.get(vector_to_array("_probability"), F.lit(1)).alias("_p"))
+    scored = model.transform(_featured(packed, "_url")) if model else packed
+    blocked = F.get(vector_to_array("_probability"), F.lit(1)) if model else F.lit(0.0)
+    parts = scored.select("_row", host(F.col("_url")).alias("_host"), path(F.col("_url")).alias("_path"), blocked.alias("_p"))
     ruled = parts.withColumn("_rule", matching_rule(F.col("_host"), F.col("_path"), rules))
     by_model = F.when((F.col("_host") != "") & (F.col("_p") > 0.5), "block").otherwise("allow")
     return ruled.select("_row.*", "_host", "_path", "_rule", "_p", by_model.alias("_by_model")).withColumns(
