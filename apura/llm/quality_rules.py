@@ -41,13 +41,18 @@ def _with_repeat_words(split: DataFrame) -> DataFrame:
         window = F.xxhash64(F.get("w", i), F.get("w", i + 1), F.get("w", i + 2))
         return F.call_function("shiftleft", window, F.col("bits")).bitwiseOR(i.cast("long"))
 
+    position = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bits")) - 1
+
+    def window(x: Column) -> Column:
+        return F.slice("w", x.bitwiseAND(position).cast("int") + 1, F.lit(3))
+
     def same(x: Column, after: Column) -> Column:
-        """Both entries if their hashes are equal: then only bits of the position differ."""
-        return F.when(F.call_function("shiftright", x.bitwiseXOR(after), F.col("bits")) == 0, F.array(x, after))
+        """Both entries if their windows are equal. Long texts leave few bits for the hash, so the words decide."""
+        alike = F.call_function("shiftright", x.bitwiseXOR(after), F.col("bits")) == 0
+        return F.when(alike & (window(x) == window(after)), F.array(x, after))
 
     starts = F.sequence(F.lit(0), F.size("w") - 3)
     none = F.array().cast("array<bigint>")
-    position = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bits")) - 1
     steps = F.transform("at", lambda i, k: F.least(F.lit(3), F.coalesce(F.get("at", k + 1) - i, F.lit(3))))
     return (
         split.withColumn("bits", bits)
