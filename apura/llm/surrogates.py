@@ -13,9 +13,10 @@ is one throughout the document. Initials become other initials. Words such as
 "von" stay.
 
 One name or number gets one surrogate everywhere in the corpus, also where it
-is written differently. Surrogates are drawn from the key; those that two
-entities share, or that occur in the corpus themselves, are drawn again for all
-but one, so different entities stay different.
+is written differently. Entities of one format are numbered in a keyed order, and
+each number stands for another value of that format, so different entities stay
+different. A surrogate may equal what another entity was called before, which
+is replaced as well.
 
 Texts without any of this are left as they are and skip the join. A null text
 stays null. Repeated rows are changed alike.
@@ -24,6 +25,7 @@ stays null. Repeated rows are changed alike.
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections.abc import Callable, Iterator
 
@@ -32,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apura.llm.rows import join_decisions, row_key
+from apura.operators.common import global_rank
 from apura.session import materialize
 
 #: Forms of address by gender and script.
@@ -137,38 +140,72 @@ def _luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 * (d > 9) for d in double)) % 10 == 0
 
 
-def surrogate(kind: str, value: str, key: str, attempt: int = 0) -> str:
-    """A canonical value of the same type and format, drawn from the key."""
-    number = int.from_bytes(hashlib.blake2b(f"{kind}|{value}|{attempt}".encode(), key=hashlib.sha256(key.encode()).digest()).digest())
+def form(kind: str, value: str) -> str:
+    """What a surrogate keeps of a value. Entities of one kind and form share a range of surrogates."""
+    if kind == "email":
+        local = value.partition("@")[0]
+        return f"{'digits' if local.isdigit() else 'letters'}/{max(len(local), 10)}"
+    if kind in ("given", "family"):
+        return value.rpartition("/")[0]
+    # The first digit of a phone number is most often its country's; card numbers keep whether they start with zero.
+    if kind == "phone":
+        return f"{value[0]}/{len(value)}"
+    return f"{'zero' if value[0] == '0' else 'other'}/{'valid' if _luhn(value) else 'invalid'}/{len(value)}" if kind == "card" else ""
 
-    def draw(n: int) -> int:
-        nonlocal number
-        number, found = divmod(number, n)
-        return found
 
+def _scatter(n: int, size: int, key: str) -> int:
+    """The keyed place of ``n`` among ``size`` numbers; different numbers have different places."""
+    step, start = (int.from_bytes(hashlib.blake2b(part, key=hashlib.sha256(key.encode()).digest()).digest()) for part in (b"step", b"start"))
+    step = step % size or 1
+    while math.gcd(step, size) > 1:
+        step += 1
+    return (n * step + start) % size
+
+
+def surrogate(kind: str, form: str, number: int, key: str) -> str:
+    """The canonical value that the entity with this number among those of its form gets.
+
+    Each range is at least as large as the number of different values of its form.
+    """
+    *kept, last = form.split("/")
     if kind == "email":
-        local = value.partition("@")[0]
-        letters = "0123456789" if local.isdigit() else "abcdefghijklmnopqrstuvwxyz"
-        body = "".join(letters[draw(len(letters))] for _ in range(max(len(local), 10)))
-        return f"{body}@{('mail', 'post', 'inbox')[draw(3)]}.example.{('com', 'net', 'org')[draw(3)]}"
+        letters = "0123456789" if kept == ["digits"] else "abcdefghijklmnopqrstuvwxyz"
+        number = _scatter(number, 9 * len(letters) ** int(last), key)
+        number, host = divmod(number, 9)
+        body = ""
+        for _ in range(int(last)):
+            number, at = divmod(number, len(letters))
+            body += letters[at]
+        return f"{body}@{('mail', 'post', 'inbox')[host % 3]}.example.{('com', 'net', 'org')[host // 3]}"
     if kind == "ip":
-        return ".".join(str(1 + draw(254)) for _ in range(4))
-    # Names get longer with each attempt, so there are enough for any number of people.
+        return ".".join(map(str, _scatter(number, 1 << 32, key).to_bytes(4)))
+    # Names get longer when all short ones are taken, so there are enough for any number of people.
     if kind == "given":
-        gender, script, _ = value.split("/")
-        names = GIVEN[gender, script]
-        return f"{gender}/{script}/{''.join(names[draw(len(names))] for _ in range(1 + attempt)).lower()}"
+        names, name = GIVEN[kept[0], last], ""
+        number += 1
+        while number:
+            number, at = divmod(number - 1, len(names))
+            name += names[at]
+        return f"{form}/{name.lower()}"
     if kind == "family":
-        script = value.partition("/")[0]
-        starts, middles, ends = FAMILY[script]
-        rest = "".join(middles[draw(len(middles))] + ends[draw(len(ends))] for _ in range(1 + attempt))
-        return f"{script}/{(starts[draw(len(starts))] + rest).lower()}"
-    # The first digit of a phone number is most often its country's; numbers keep whether they start with zero.
-    kept = value[0] if kind == "phone" or value[0] == "0" else str(1 + draw(9))
-    digits = kept + "".join(str(draw(10)) for _ in value[1:])
-    if kind == "card" and _luhn(value):
-        digits = next(d for d in (digits[:-1] + str(k) for k in range(10)) if _luhn(d))
-    return digits
+        starts, middles, ends = FAMILY[last]
+        number, at = divmod(number, len(starts))
+        name = starts[at]
+        number += 1
+        while number:
+            number, at = divmod(number - 1, len(middles) * len(ends))
+            name += middles[at % len(middles)] + ends[at // len(middles)]
+        return f"{form}/{name.lower()}"
+    if kind == "phone":
+        return kept[0] + str(_scatter(number, 10 ** (int(last) - 1), key)).zfill(int(last) - 1) if int(last) > 1 else kept[0]
+    # A card's last digit follows from the others, or is one of the nine that make it invalid.
+    wrong = kept[1] == "invalid"
+    first = 1 if kept[0] == "zero" else 9
+    number = _scatter(number, first * 10 ** (int(last) - 2) * (9 if wrong else 1), key)
+    number, off = divmod(number, 9) if wrong else (number, -1)
+    digits = str(number + (first == 9) * 10 ** (int(last) - 2)).zfill(int(last) - 1)
+    check = next(k for k in range(10) if _luhn(f"{digits}{k}"))
+    return f"{digits}{(check + off + 1) % 10}"
 
 
 def rewrite(kind: str, written: str, new: str) -> str:
@@ -193,24 +230,16 @@ def _over_rows(function: Callable[..., str], *columns: str):
 
 
 def assign(found: DataFrame, key: str) -> DataFrame:
-    """``kind``, ``value`` and ``new`` for distinct entities, no ``new`` given twice or found as a ``value``.
+    """``kind``, ``value`` and ``new`` for distinct entities, no ``new`` given twice within a kind.
 
-    Each round draws for those still without one. Of entities that draw the
-    same, the first by value keeps it.
+    The entities of a form are numbered in a keyed order, and each number has a surrogate of its own.
     """
-    open_, done, attempt = found, None, 0
-    while True:
-        drawn = materialize(open_.withColumn("new", _over_rows(lambda k, v, a=attempt: surrogate(k, v, key, a), "kind", "value")))
-        first = drawn.groupBy("kind", "new").agg(F.min("value").alias("value"))
-        taken = found.select("kind", F.col("value").alias("new"))
-        if done is not None:
-            taken = taken.unionByName(done.select("kind", "new"))
-        won = materialize(first.join(taken, ["kind", "new"], "left_anti").select("kind", "value", "new"))
-        done = won if done is None else done.unionByName(won)
-        open_ = materialize(drawn.select("kind", "value").join(won, ["kind", "value"], "left_anti"))
-        if open_.isEmpty():
-            return done
-        attempt += 1
+    drawn = F.sha2(F.concat(F.lit(f"{key}|"), "value"), 256)
+    formed = found.select("kind", "value", _over_rows(form, "kind", "value").alias("form"), drawn.alias("drawn"))
+    ranked = materialize(global_rank(formed, [F.asc("kind"), F.asc("form"), F.asc("drawn"), F.asc("value")], "place"))
+    first = ranked.groupBy("kind", "form").agg(F.min("place").alias("first"))
+    numbered = ranked.join(first, ["kind", "form"]).withColumn("number", (F.col("place") - F.col("first")).cast("long"))
+    return numbered.select("kind", "value", _over_rows(lambda k, f, n: surrogate(k, f, n, key), "kind", "form", "number").alias("new"))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:

@@ -256,6 +256,60 @@ def test_surrogates_cover_whole_names_and_later_mentions(spark):
     assert len({given for _, given, _ in others}) == 100 and {family for *_, family in others} == {first[5]}
 
 
+def test_surrogates_fill_a_whole_format():
+    """A format in which every value occurs still gives each its own surrogate."""
+    for kind, values in {"phone": [f"7{k:03}" for k in range(1000)], "ip": [f"1.2.{a}.{b}" for a in range(30) for b in range(30)], "card": [f"{k:016}" for k in range(3000)] + [f"{k:016}" for k in range(10**15, 10**15 + 3000)]}.items():
+        by_form = Counter()
+        new = set()
+        for v in values:
+            shape = surrogates.form(kind, v)
+            new.add(surrogates.surrogate(kind, shape, by_form[shape], "key"))
+            assert surrogates.form(kind, surrogates.surrogate(kind, shape, by_form[shape], "key")) == shape
+            by_form[shape] += 1
+        assert len(new) == len(values)
+    for kind, shape in (("given", "f/latin"), ("family", "cyrillic"), ("email", "letters/10")):
+        assert len({surrogates.surrogate(kind, shape, n, "key") for n in range(5000)}) == 5000
+
+
+def test_surrogates_of_a_crowded_format(spark):
+    """Half of all numbers of one format, made up for the test, in one corpus."""
+    docs = spark.createDataFrame([(k, f"call +1 22 {k:02} now") for k in range(50)] + [(99, None), (100, "")], "doc_id long, text string")
+    out = [r.text for r in surrogates.replace_personal_data(docs, "key").where("doc_id < 50").collect()]
+    assert len(set(out)) == 50 and all(re.fullmatch(r"call \+1 \d\d \d\d now", t) for t in out)
+    assert surrogates.replace_personal_data(docs.limit(0), "key").count() == 0
+
+
+def test_mixing_takes_rows_by_source(spark):
+    """Two rows that differ only in their source are two documents."""
+    rows = [(1, "one two three", "a"), (1, "one two three", "b")] + [(k, "word " * (k % 7 + 1), "ab"[k % 2]) for k in range(2, 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    plan = mixing.plan_mix(docs).collect()
+    assert len(plan) == len(rows) and all(r.copies <= 2 for r in plan)
+    assert mixing.mix(docs).count() == sum(r.copies for r in plan)
+
+
+def test_nearest_vectors_of_repeated_ids(spark):
+    """A vector is found although another one has the same id."""
+    rows = [(0, [1.0, 0.0])] + [(7, [0.0, 1.0]), (7, [9.0, 0.0]), (7, [9.0, 0.0])] + [(k, [0.1, 0.1]) for k in range(10, 15)]
+    found = neighbours.search(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("id") == 0, k=2).collect()
+    assert sorted((r["rank"], r["id"], r["score"]) for r in found) == [(1, 7, 9.0), (2, 10, 0.1)]
+
+
+def test_urls_without_labels_go_by_the_rules(spark):
+    urls = spark.createDataFrame([("http://a.net/x",), ("http://b.com/x",), (None,)], "url string")
+    for labels in ([], [("http://a.com", 1)], [(None, 1), ("http://a.com", None)]):
+        model = url_filter.train(spark.createDataFrame(labels, "url string, blocked int"))
+        assert [r.verdict for r in url_filter.judge(urls, model).collect()] == ["block", "allow", "allow"]
+    assert url_filter.judge(urls.limit(0), None).count() == 0
+
+
+def test_repeated_windows_are_compared_by_their_words(spark, monkeypatch):
+    """No window counts as repeated for its hash alone: here all windows have the same one."""
+    monkeypatch.setattr(quality_rules.F, "xxhash64", lambda *_: F.lit(0).cast("long"))
+    split = spark.createDataFrame([(["a", "b", "c", "d", "e", "f"],), (["a", "b"] * 3,)], "w array<string>")
+    assert [r.n_repeat_words for r in quality_rules._with_repeat_words(split).collect()][0] == 0
+
+
 def test_url_rules_and_model(spark):
     rows = [(f"http://{'casino' if k % 2 else 'garden'}{k}.example.{t}/{p}/1", k % 2) for k in range(60) for t, p in (("com", "en"), ("org", "es"))]
     model = url_filter.train(spark.createDataFrame(rows, "url string, blocked int"))
