@@ -11,6 +11,8 @@ partially on the map side, so a hot key never lands whole in one task.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -195,6 +197,53 @@ def ingest_candidacies(raw: DataFrame, salt: str) -> DataFrame:
     return candidacy_table(candidacy_lines(raw, salt)).select(*INGEST_COLUMNS)
 
 
+@dataclass(frozen=True)
+class Merged:
+    """A table gathered from the lines of many files, kept so that loads merge in any order.
+
+    Its state holds each value with the place of the line that it comes from.
+    ``first`` columns keep the value of the lowest place, ``last`` ones that of the
+    greatest, ``added`` ones their sum. States of any loads can then be put
+    together in any order and give what one load of everything gives.
+    """
+
+    keys: tuple[str, ...]
+    first: tuple[str, ...] = ()
+    last: tuple[str, ...] = ()
+    added: tuple[str, ...] = ()
+
+    def values(self, states: DataFrame) -> DataFrame:
+        """One row per key with the values that win over all ``states``."""
+        merged = states.groupBy(*self.keys).agg(
+            *[F.min(c).alias(c) for c in self.first], *[F.max(c).alias(c) for c in self.last], *[F.sum(c).alias(c) for c in self.added]
+        )
+        placed = {*self.first, *self.last}
+        return merged.select(*[F.col(c).getField("v").alias(c) if c in placed else c for c in merged.columns])
+
+
+PERSON = Merged(("person_key", "method"), first=("nome", "nascimento"), last=tuple(PERSON_LATEST), added=("n_candidacies",))
+PARTY = Merged(("sigla", "numero"), last=("nome",))
+OFFICE = Merged(("codigo",), first=("descricao",))
+PLACEHOLDER = Merged(("sg_uf", "cd_municipio"), first=("nome",))
+
+
+def party_state(lines: DataFrame) -> DataFrame:
+    """Within a file the first line names a party, and later files go over earlier ones."""
+    named = F.struct(F.struct(F.col("arquivo"), -F.col("linha")).alias("o"), F.col("nm_partido").alias("v"))
+    parties = lines.where(F.col("sg_partido").isNotNull())
+    return parties.groupBy(F.col("sg_partido").alias("sigla"), F.col("nr_partido").alias("numero")).agg(F.max(named).alias("nome"))
+
+
+def office_state(lines: DataFrame) -> DataFrame:
+    described = F.struct(file_order().alias("o"), F.col("ds_cargo").alias("v"))
+    return lines.where(F.col("cd_cargo").isNotNull()).groupBy(F.col("cd_cargo").alias("codigo")).agg(F.min(described).alias("descricao"))
+
+
+def placeholder_state(lines: DataFrame) -> DataFrame:
+    named = lines.where(F.col("cd_municipio").isNotNull() & F.col("nm_municipio").isNotNull())
+    return named.groupBy("sg_uf", "cd_municipio").agg(F.min(F.struct(file_order().alias("o"), F.col("nm_municipio").alias("v"))).alias("nome"))
+
+
 def classify_outcomes(candidacies: DataFrame) -> DataFrame:
     return candidacies.select(
         *CANDIDACY_KEY,
@@ -207,21 +256,11 @@ def classify_outcomes(candidacies: DataFrame) -> DataFrame:
 def party_catalogue(lines: DataFrame) -> DataFrame:
     """Parties by ``(sigla, numero)``: within a file the first line's name, the
     latest file overriding earlier ones (greatest ``arquivo``, then lowest line)."""
-    return (
-        lines.where(F.col("sg_partido").isNotNull())
-        .groupBy(F.col("sg_partido").alias("sigla"), F.col("nr_partido").alias("numero"))
-        .agg(F.max_by(F.col("nm_partido"), F.struct(F.col("arquivo"), -F.col("linha"))).alias("nome"))
-        .withColumn("ativo", F.lit(True))
-    )
+    return PARTY.values(party_state(lines)).withColumn("ativo", F.lit(True))
 
 
 def office_catalogue(lines: DataFrame) -> DataFrame:
-    return (
-        lines.where(F.col("cd_cargo").isNotNull())
-        .groupBy(F.col("cd_cargo").alias("codigo"))
-        .agg(F.min_by(F.col("ds_cargo"), file_order()).alias("descricao"))
-        .withColumn("nivel", office_level("codigo"))
-    )
+    return OFFICE.values(office_state(lines)).withColumn("nivel", office_level("codigo"))
 
 
 def election_table(lines: DataFrame) -> DataFrame:
@@ -256,18 +295,20 @@ def person_key(candidacies: DataFrame) -> DataFrame:
     return candidacies.withColumn("person_key", key).withColumn("method", method)
 
 
+def person_state(candidacies: DataFrame) -> DataFrame:
+    """What candidacies say about each person, in a form that merges (see ``Merged``)."""
+    return person_key(candidacies).groupBy("person_key", "method").agg(
+        F.min("_first_nome").alias("nome"),
+        F.min("_first_nascimento").alias("nascimento"),
+        *[F.max(f"_last_{c}").alias(c) for c in PERSON_LATEST],
+        F.count(F.lit(1)).alias("n_candidacies"),
+    )
+
+
 def resolve_persons(candidacies: DataFrame) -> DataFrame:
     """One row per person: first non-null name and birth date, last non-null
     ballot name, gender, race, education and occupation, candidacy count."""
-    keyed = person_key(candidacies)
-    aggs = [
-        F.min("method").alias("method"),
-        F.min("_first_nome").getField("v").alias("nome"),
-        F.min("_first_nascimento").getField("v").alias("nascimento"),
-    ]
-    aggs += [F.max(f"_last_{c}").getField("v").alias(c) for c in PERSON_LATEST]
-    aggs.append(F.count(F.lit(1)).alias("n_candidacies"))
-    return keyed.groupBy("person_key").agg(*aggs)
+    return PERSON.values(person_state(candidacies))
 
 
 def other_candidacies(candidacies: DataFrame) -> DataFrame:

@@ -10,11 +10,13 @@ on bounded prefixes, never a comparison of all pairs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apura.functions import clean_text, fold_name, parse_census_number, placeholder_code
-from apura.sources.tables import file_order
+from apura.operators.candidacies import PLACEHOLDER, placeholder_state
 
 PREFIX_LENGTH = 10
 
@@ -37,25 +39,30 @@ def mesh_names(mesh: DataFrame) -> DataFrame:
 def placeholders(cand_lines: DataFrame) -> DataFrame:
     """One placeholder per electoral municipality named in candidacy files:
     code ``cd_municipio || '00'`` and the first name in file order."""
-    named = cand_lines.where(F.col("cd_municipio").isNotNull() & F.col("nm_municipio").isNotNull())
-    return named.groupBy("sg_uf", "cd_municipio").agg(
-        F.min_by(F.col("nm_municipio"), file_order()).alias("nome")
-    ).withColumn("codigo_placeholder", placeholder_code("cd_municipio"))
+    return with_placeholder_code(PLACEHOLDER.values(placeholder_state(cand_lines)))
+
+
+def with_placeholder_code(named: DataFrame) -> DataFrame:
+    return named.withColumn("codigo_placeholder", placeholder_code("cd_municipio"))
 
 
 def placeholder_crosswalk(cand_lines: DataFrame, mesh: DataFrame) -> DataFrame:
+    """Placeholder code -> official code for the municipalities that candidacy files name."""
+    return crosswalk(placeholders(cand_lines), mesh)
+
+
+def crosswalk(named: DataFrame, mesh: DataFrame) -> DataFrame:
     """Placeholder code -> official code, for placeholders whose folded name
     matches a kept mesh row of the same state (the greatest code if several)."""
-    p = placeholders(cand_lines).withColumn("nome_folded", fold_name("nome"))
+    p = named.withColumn("nome_folded", fold_name("nome"))
     m = mesh_names(mesh).groupBy("sigla_uf", "nome_folded").agg(F.max("cd_mun").alias("codigo_ibge"))
     return p.join(m, (p.sg_uf == m.sigla_uf) & (p.nome_folded == m.nome_folded), "left").select(
         p.sg_uf, p.cd_municipio, p.nome, p.codigo_placeholder, m.codigo_ibge
     )
 
 
-def ingest_territories(mesh: DataFrame, cand_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Territory table (kept mesh rows plus unresolved placeholders) and the
-    crosswalk of resolved placeholder codes to official codes."""
+def territory_table(mesh: DataFrame, xw: DataFrame) -> DataFrame:
+    """Kept mesh rows, and the placeholders that ``xw`` has no official code for."""
     real = kept_mesh(mesh).select(
         F.col("cd_mun").alias("codigo_ibge"),
         F.lit(False).alias("placeholder"),
@@ -64,7 +71,6 @@ def ingest_territories(mesh: DataFrame, cand_lines: DataFrame) -> tuple[DataFram
         "area_km2",
         "geometry",
     )
-    xw = placeholder_crosswalk(cand_lines, mesh)
     unresolved = xw.where(F.col("codigo_ibge").isNull()).select(
         F.col("codigo_placeholder").alias("codigo_ibge"),
         F.lit(True).alias("placeholder"),
@@ -73,20 +79,32 @@ def ingest_territories(mesh: DataFrame, cand_lines: DataFrame) -> tuple[DataFram
         F.lit(None).cast("double").alias("area_km2"),
         F.lit(None).cast("string").alias("geometry"),
     )
-    crosswalk = xw.where(F.col("codigo_ibge").isNotNull()).select(
+    return real.unionByName(unresolved)
+
+
+def ingest_territories(mesh: DataFrame, cand_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Territory table (kept mesh rows plus unresolved placeholders) and the
+    crosswalk of resolved placeholder codes to official codes."""
+    xw = placeholder_crosswalk(cand_lines, mesh)
+    resolved = xw.where(F.col("codigo_ibge").isNotNull()).select(
         F.col("codigo_placeholder").alias("codigo_antigo"), F.col("codigo_ibge").alias("codigo_novo")
     )
-    return real.unionByName(unresolved), crosswalk
+    return territory_table(mesh, xw), resolved
 
 
-def rekey(facts: DataFrame, crosswalk: DataFrame, column: str) -> DataFrame:
-    """Point a fact's territory code through the crosswalk; unknown codes stay."""
-    xw = crosswalk.select(F.col("codigo_antigo").alias("_old"), F.col("codigo_novo").alias("_new"))
-    return (
-        facts.join(xw, facts[column] == xw["_old"], "left")
-        .withColumn(column, F.coalesce(F.col("_new"), F.col(column)))
-        .drop("_old", "_new")
-    )
+def with_official_code(facts: DataFrame, xw: DataFrame | None) -> DataFrame:
+    """Add ``codigo_ibge`` and ``placeholder`` to rows with ``sg_uf`` and ``cd_municipio``.
+
+    Where the municipality's placeholder has no official code, or there is no
+    crosswalk yet, the row keeps the placeholder's own code, so no fact is lost.
+    """
+    official = F.lit(None).cast("string")
+    if xw is not None:
+        known = xw.where(F.col("codigo_ibge").isNotNull()).select("sg_uf", "cd_municipio", F.col("codigo_ibge").alias("_official"))
+        facts, official = facts.join(known, ["sg_uf", "cd_municipio"], "left"), F.col("_official")
+    return facts.withColumns(
+        {"codigo_ibge": F.coalesce(official, placeholder_code("cd_municipio")), "placeholder": official.isNull()}
+    ).drop("_official")
 
 
 def votes_by_official_code(votes: DataFrame, cand_lines: DataFrame, mesh: DataFrame) -> DataFrame:
@@ -95,21 +113,29 @@ def votes_by_official_code(votes: DataFrame, cand_lines: DataFrame, mesh: DataFr
     Votes of a municipality whose placeholder has no official code stay under
     the placeholder's own code, so every candidacy keeps its total.
     """
-    known = placeholder_crosswalk(cand_lines, mesh).where(F.col("codigo_ibge").isNotNull())
-    joined = votes.join(known.select("sg_uf", "cd_municipio", "codigo_ibge"), ["sg_uf", "cd_municipio"], "left")
-    keyed = joined.select(
-        "ano_eleicao",
-        "nr_turno",
-        "sq_candidato",
-        F.coalesce("codigo_ibge", placeholder_code("cd_municipio")).alias("codigo_ibge"),
-        F.col("codigo_ibge").isNull().alias("placeholder"),
-        "votos",
-    )
+    keyed = with_official_code(votes, placeholder_crosswalk(cand_lines, mesh))
     return keyed.groupBy("ano_eleicao", "nr_turno", "sq_candidato", "codigo_ibge", "placeholder").agg(
         F.sum("votos").cast("long").alias("votos")
     )
 
 
+def facts_by_territory(candidacies: DataFrame, votes: DataFrame, turnout: DataFrame) -> DataFrame:
+    """Candidacies, votes, eligible voters and turnout per election round and official code.
+
+    Each input has ``codigo_ibge`` and ``placeholder``. It is summed before the
+    three meet, so no join sees single facts.
+    """
+    keys = ["ano_eleicao", "nr_turno", "codigo_ibge", "placeholder"]
+    columns = ["n_candidaturas", "votos", "aptos", "comparecimento"]
+    parts = [
+        candidacies.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_candidaturas")),
+        votes.groupBy(*keys).agg(F.sum("votos").alias("votos")),
+        turnout.groupBy(*keys).agg(F.sum("aptos").alias("aptos"), F.sum("comparecimento").alias("comparecimento")),
+    ]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in columns])
+    return together.withColumn("n_candidaturas", F.coalesce("n_candidaturas", F.lit(0)).cast("long"))
+
+
 def electoral_municipalities(vote_raw: DataFrame) -> DataFrame:
     """Distinct ``(state, electoral code, folded name)`` named in vote files."""
     return (

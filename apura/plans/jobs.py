@@ -259,6 +259,13 @@ def vote_result_by_territory(spark, data_dir):
     return territories.votes_by_official_code(m.votes, m.lines, m.mesh)
 
 
+def rekey_territories(spark, data_dir):
+    """Candidacies, votes and turnout per election round under official municipality codes."""
+    m = Model(spark, data_dir)
+    codes = materialize(territories.placeholder_crosswalk(m.lines, m.mesh))
+    return territories.facts_by_territory(*[territories.with_official_code(t, codes) for t in (m.candidacies, m.votes, m.turnout)])
+
+
 def territory_profile(spark, data_dir, codigo_ibge=None):
     m = Model(spark, data_dir)
     resolved = territories.resolve_municipalities(m.t.zone_votes, m.mesh)
@@ -397,9 +404,20 @@ def ingest_election_year(spark, data_dir, ano=REPORT_YEAR, store_root=None, salt
     Without ``store_root`` a fresh store is made under the session's shared
     checkpoint folder (``spark.checkpoint.dir``).
     """
-    root = store_root or f"{checkpoint_root(spark)}/apura-store-{uuid.uuid4().hex}"
-    store = TableStore(spark, root)
-    return pipelines.report(spark, ano, pipelines.ingest_election_year(spark, data_dir, store, ano, salt))
+    store = _store(spark, store_root)
+    return pipelines.report(spark, ano, pipelines.ingest_election_year(spark, data_dir, store, ano, salt, turnout=False))
+
+
+def load_all_years(spark, data_dir, years=None, store_root=None, salt=DEVELOPMENT_SALT):
+    """Load every election year, the territories and the census into one store
+    (a fresh one as above), and report what each stored table holds."""
+    store = _store(spark, store_root)
+    pipelines.load_all_years(spark, data_dir, store, salt, years)
+    return pipelines.report_tables(store)
+
+
+def _store(spark: SparkSession, root: str | None) -> TableStore:
+    return TableStore(spark, root or f"{checkpoint_root(spark)}/apura-store-{uuid.uuid4().hex}", only_writer=True)
 
 
 # -------------------------------------------------------------- listings

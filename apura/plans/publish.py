@@ -63,6 +63,6 @@ def record_reconciliation(store: TableStore, verdicts: DataFrame, ano: int) -> N
         uuid.uuid4().hex,
         "reconciliation",
         status,
-        ano=ano,
-        error=None if status != "failed" else f"{failed} group(s) outside the tolerance",
+        ano_referencia=ano,
+        erros=None if status != "failed" else f"{failed} group(s) outside the tolerance",
     )

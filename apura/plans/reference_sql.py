@@ -428,11 +428,11 @@ COVERAGE_REPORT_SQL = f"""WITH {CANDIDACIES}, {VOTE_CTES},
 cv AS (SELECT c.sg_uf, c.sq_candidato, v.cd_municipio
        FROM (SELECT * FROM candidacies WHERE ano_eleicao = 2022) c
        LEFT JOIN (SELECT * FROM votes WHERE ano_eleicao = 2022) v USING (nr_turno, sq_candidato))
-SELECT sg_uf, CAST(count(DISTINCT sq_candidato) AS BIGINT) AS n_candidacies,
+SELECT sg_uf, false AS nacional, CAST(count(DISTINCT sq_candidato) AS BIGINT) AS n_candidacies,
        CAST(count(DISTINCT cd_municipio) AS BIGINT) AS n_municipios
 FROM cv GROUP BY sg_uf
 UNION ALL
-SELECT NULL, CAST(count(DISTINCT sq_candidato) AS BIGINT), CAST(count(DISTINCT cd_municipio) AS BIGINT) FROM cv"""
+SELECT NULL, true, CAST(count(DISTINCT sq_candidato) AS BIGINT), CAST(count(DISTINCT cd_municipio) AS BIGINT) FROM cv"""
 
 TURNOUT_CHANGE_SQL = f"""WITH {TURNOUT},
 p AS (SELECT ano_eleicao, nr_turno, sg_uf, cd_municipio, {_pct('comparecimento', 'aptos', 2, 'DECIMAL(5,2)')} AS pct FROM turnout),
