@@ -8,3 +8,16 @@ NULL_MARKERS = ["#NULO#", "#NULO", "#NE#", "#NE", "-1", "N/A", ""]
 # used to strip accents (PySpark has no Unicode normalisation function).
 ACCENTED = "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖÙÚÛÜÝàáâãäåçèéêëìíîïñòóôõöùúûüýÿ"
 UNACCENTED = "AAAAAACEEEEIIIINOOOOOUUUUYaaaaaaceeeeiiiinooooouuuuyy"
+
+# Data sources of the catalogue: name, address, kind, and whether a source states
+# facts or stands in for them.
+DATA_SOURCES = [
+    ("TSE — Portal de Dados Abertos", "https://dadosabertos.tse.jus.br/", "BULK_CSV", "ground_truth"),
+    ("TSE — DivulgaCandContas", "https://divulgacandcontas.tse.jus.br/", "API_REST", "ground_truth"),
+    ("TSE — Estatísticas do Eleitorado", "https://sig.tse.jus.br/ords/dwapr/r/seai/sig-eleitor-eleitorado-mensal/home", "PAINEL", "ground_truth"),
+    ("IBGE — Malhas Territoriais", "https://www.ibge.gov.br/geociencias/organizacao-do-territorio/malhas-territoriais.html", "BULK_SHP", "ground_truth"),
+    ("IBGE — Malha de Setores Censitários", "https://www.ibge.gov.br/geociencias/organizacao-do-territorio/malhas-territoriais/26565-malhas-de-setores-censitarios-divisoes-intramunicipais.html", "BULK_SHP", "ground_truth"),
+    ("IBGE — SIDRA / Censo 2022", "http://api.sidra.ibge.gov.br", "API_REST", "ground_truth"),
+    ("CadÚnico / CECAD", "https://cecad.cidadania.gov.br/", "PAINEL", "proxy"),
+    ("ANEEL — Dados Abertos", "https://dadosabertos.aneel.gov.br/", "API_REST", "proxy"),
+]

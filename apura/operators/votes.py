@@ -109,11 +109,10 @@ def load_zone_votes(raw_votes: DataFrame, cand_lines: DataFrame) -> tuple[DataFr
     return latest_delivery_votes(accepted), rejects
 
 
-def load_turnout(raw: DataFrame) -> DataFrame:
-    """Eligible voters, turnout, abstention, blank and null votes per election
-    round and municipality. Each office of a round lists the same voters, so
-    per zone only the lowest office code counts."""
+def turnout_lines(raw: DataFrame, keep_all: bool = False) -> DataFrame:
+    """Clean, typed turnout lines, each counted once; those without a municipality only with ``keep_all``."""
     lines = distinct_lines(raw).select(
+        "arquivo",
         parse_int("ano_eleicao").alias("ano_eleicao"),
         parse_int("nr_turno").alias("nr_turno"),
         clean_text("sg_uf").alias("sg_uf"),
@@ -130,7 +129,15 @@ def load_turnout(raw: DataFrame) -> DataFrame:
                 ("qt_votos_nulos", "votos_nulos"),
             ]
         ],
-    ).where(F.col("cd_municipio").isNotNull())
+    )
+    return lines if keep_all else lines.where(F.col("cd_municipio").isNotNull())
+
+
+def load_turnout(raw: DataFrame) -> DataFrame:
+    """Eligible voters, turnout, abstention, blank and null votes per election
+    round and municipality. Each office of a round lists the same voters, so
+    per zone only the lowest office code counts."""
+    lines = turnout_lines(raw)
     counts = ["aptos", "comparecimento", "abstencao", "votos_brancos", "votos_nulos"]
     zone_key = ["ano_eleicao", "nr_turno", "cd_municipio", "nr_zona"]
     # One row per (zone, state, office) first (partial aggregate), then the
@@ -177,6 +184,38 @@ def turnout_change(rates: DataFrame, a: tuple[int, int], b: tuple[int, int]) ->
     return ranked.select("sg_uf", "cd_municipio", "pct_a", "pct_b", "diff", "rank")
 
 
+SECTION_KEY = ["ano_eleicao", "nr_turno", "sg_uf", "cd_municipio", "nr_zona", "nr_secao", "cd_cargo", "nr_votavel"]
+#: Ballot numbers of blank and null votes.
+BLANK, NULL = "95", "96"
+
+
+def load_section_votes(raw: DataFrame, candidacies: DataFrame) -> DataFrame:
+    """Votes per polling section and ballot number, with the candidacy they were cast for.
+
+    A number belongs to the candidacy with that number in the same round, office and
+    state, and in the same municipality if the candidacy has one; presidential
+    candidacies are national. It stays open where none or several fit.
+    """
+    whole = {"ano_eleicao", "nr_turno", "nr_zona", "nr_secao", "cd_cargo"}
+    lines = raw.select(*[(parse_int(c) if c in whole else clean_text(c)).alias(c) for c in SECTION_KEY], parse_int("qt_votos", "long").alias("_v"))
+    votes = lines.groupBy(*SECTION_KEY).agg(F.sum(F.coalesce("_v", F.lit(0).cast("long"))).alias("votos"))
+    votes = votes.withColumn("_uf", F.when(F.col("cd_cargo") == 1, "BR").otherwise(F.col("sg_uf")))
+    contest = ["ano_eleicao", "nr_turno", "cd_cargo", "_uf", "nr_votavel"]
+    named = candidacies.select("ano_eleicao", "nr_turno", "cd_cargo", F.col("sg_uf").alias("_uf"), F.col("numero_urna").alias("nr_votavel"), "cd_municipio", "sq_candidato")
+
+    def fitting(rows: DataFrame, keys: list[str], k: int) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.min("sq_candidato").alias(f"_low{k}"), F.max("sq_candidato").alias(f"_high{k}"))
+
+    joined = votes.join(fitting(named.where("cd_municipio is null"), contest, 1), contest, "left")
+    local = [*contest, "cd_municipio"]
+    joined = joined.join(fitting(named.where("cd_municipio is not null"), local, 2), local, "left")
+    kind = F.when(F.col("nr_votavel") == BLANK, "branco").when(F.col("nr_votavel") == NULL, "nulo").otherwise("nominal")
+    low = F.least("_low1", "_low2")
+    return joined.withColumn("tipo_voto", kind).select(
+        *SECTION_KEY, "tipo_voto", F.when((F.col("tipo_voto") == "nominal") & (low == F.greatest("_high1", "_high2")), low).alias("sq_candidato"), "votos"
+    )
+
+
 def section_lines(raw: DataFrame) -> DataFrame:
     """Section vote lines with votes as integers (empty or null as 0).
 

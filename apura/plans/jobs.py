@@ -17,11 +17,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apura.operators import analytics, finance, listings, maps, planning, profile, quality, search, territories, votes
+from apura.operators import analytics, finance, landing, lineage, listings, maps, planning, profile, quality, search, territories, votes
 from apura.operators import candidacies as cand_ops
 from apura.plans import pipelines
 from apura.plans.store import TableStore
 from apura.session import checkpoint_root, materialize
+from apura.sources import landed
 from apura.sources.tables import Tables
 
 # Salt for hashing personal tax ids in development and tests; a well-known
@@ -237,6 +238,38 @@ def load_turnout(spark, data_dir):
     return Model(spark, data_dir).turnout
 
 
+def load_section_votes(spark, data_dir):
+    m = Model(spark, data_dir)
+    return votes.load_section_votes(m.t.section_votes, m.candidacies)
+
+
+def read_official_files(spark, data_dir, contains=""):
+    """Every record of the delimited files as landed, with named text values."""
+    return landed.read_official_files(Tables(spark, data_dir).raw_files, contains)
+
+
+def file_manifest(spark, data_dir):
+    return landed.file_manifest(Tables(spark, data_dir).raw_files)
+
+
+def load_landed_files(spark, data_dir, store_root=None):
+    """Totals per candidacy over all files landed so far, equal content counted once."""
+    store = _store(spark, store_root)
+    pipelines.load_landed_files(Tables(spark, data_dir).raw_files, store)
+    return landing.add_totals(store.read("landed_total"))
+
+
+def record_lineage(spark, data_dir):
+    """The delivered files behind every stored candidacy, vote, turnout, revenue and expense record."""
+    m = Model(spark, data_dir)
+    return lineage.record_lineage(m.t.cand_rows, m.t.zone_votes, m.t.zone_turnout, m.revenues, m.expenses, m.salt)
+
+
+def account_for_lines(spark, data_dir):
+    """What became of every delivered line: stored, repeated, replaced or rejected, and why."""
+    return lineage.account_for_lines(Tables(spark, data_dir), DEVELOPMENT_SALT)
+
+
 def load_assets(spark, data_dir):
     return Model(spark, data_dir).assets
 

@@ -1,103 +1,46 @@
-"""Readers of raw published files: delimited text, ZIP archives, JSON, GeoJSON.
-
-The publisher's delimited files are Latin-1, ``;``-separated and ``"``-quoted,
-with a header; every field stays text (cleaning happens in the operators).
-File order matters for "first" and "last" values, so each line carries its
-archive member path ``arquivo`` and its 1-based line number ``linha`` (the
-header is line 1). A plain CSV reader cannot number lines, and a ZIP member
-cannot be split, so files are listed with the ``binaryFile`` source and each
-file is decoded by one task (``mapInPandas``); many files spread over the
-cluster, one file never leaves its task.
+"""Readers of raw published files under a path: delimited text, ZIP archives, JSON, GeoJSON.
+
+Delimited files keep every field as text (cleaning happens in the operators), and
+each record carries its archive member ``arquivo`` and its number ``linha`` (the
+header is 1), which decide "first" and "last" values.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-import zipfile
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-ENCODING = "latin-1"
-SEPARATOR = ";"
-
-
-def _members(path: str, content: bytes, pattern: str, exclude: str | None) -> Iterator[tuple[str, bytes]]:
-    """``(member name, bytes)`` of a plain file or of the matching ZIP members."""
-    if path.lower().endswith(".zip"):
-        with zipfile.ZipFile(io.BytesIO(content)) as zf:
-            for info in zf.infolist():
-                name = info.filename
-                low = name.lower()
-                if info.is_dir() or pattern.lower() not in low:
-                    continue
-                if exclude and exclude.lower() in low:
-                    continue
-                yield name, zf.read(info)
-    else:
-        yield path.rsplit("/", 1)[-1], content
-
-
-def _decode(columns: list[str], pattern: str, exclude: str | None, prefix: str | None):
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                for member, raw in _members(path, content, pattern, exclude):
-                    arquivo = f"{prefix}/{member}" if prefix else member
-                    reader = csv.reader(io.StringIO(raw.decode(ENCODING)), delimiter=SEPARATOR, quotechar='"')
-                    header = [h.strip().lower() for h in next(reader, [])]
-                    pos = {h: i for i, h in enumerate(header)}
-                    out: dict[str, list] = {c: [] for c in ["arquivo", "linha", *columns]}
-                    for n, fields in enumerate(reader, start=2):
-                        out["arquivo"].append(arquivo)
-                        out["linha"].append(n)
-                        for c in columns:
-                            i = pos.get(c)
-                            out[c].append(fields[i] if i is not None and i < len(fields) else None)
-                    if out["linha"]:
-                        yield pd.DataFrame(out)
-
-    return parse
+from apura.sources import landed
+
+
+def landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files under ``path`` as rows of ``caminho`` and ``conteudo``."""
+    return spark.read.format("binaryFile").load(path).select(F.col("path").alias("caminho"), F.col("content").alias("conteudo"))
 
 
 def read_official_files(
-    spark: SparkSession,
-    path: str,
-    columns: list[str],
-    pattern: str = "",
-    exclude: str | None = None,
-    member_prefix: str | None = None,
+    spark: SparkSession, path: str, columns: list[str], pattern: str = "", exclude: str | None = None, member_prefix: str | None = None
 ) -> DataFrame:
-    """All-text table of the given (lower-case) columns from ``;``-separated
-    Latin-1 files or ZIP archives under ``path``.
+    """Text table of the given (lower-case) columns from delimited files or archives under ``path``.
 
     Only members whose name contains ``pattern`` (case-insensitive) are read,
     and those containing ``exclude`` are skipped (for example the national
     roll-up member). Columns absent from a file are null; extra columns are
     dropped, so the output schema never varies.
     """
-    schema = T.StructType(
-        [T.StructField("arquivo", T.StringType()), T.StructField("linha", T.LongType())]
-        + [T.StructField(c, T.StringType()) for c in columns]
-    )
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    n = max(1, files.select("path").count())
-    return files.repartition(n, "path").mapInPandas(_decode(columns, pattern, exclude, member_prefix), schema)
+    records = landed.read_official_files(landed_files(spark, path), pattern)
+    if exclude:
+        records = records.where(~F.contains(F.lower("membro"), F.lit(exclude.lower())))
+    arquivo = F.concat(F.lit(f"{member_prefix}/"), "membro") if member_prefix else F.col("membro")
+    named = F.transform_keys("valores", lambda k, _: F.lower(F.trim(k)))
+    rows = records.select(arquivo.alias("arquivo"), "linha", named.alias("valores"))
+    return rows.select("arquivo", "linha", *[F.try_element_at("valores", F.lit(c)).alias(c) for c in columns])
 
 
 def file_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """SHA-256 and size of every raw file under ``path`` (one row per file)."""
-    files = spark.read.format("binaryFile").load(path)
-    return files.select(
-        F.col("path").alias("caminho_raw"),
-        F.col("length").alias("tamanho_bytes"),
-        F.sha2(F.col("content"), 256).alias("hash_arquivo"),
-        F.col("modificationTime").alias("modificado_em"),
-    )
+    """Hash, size, first path of the same content and number of members of every file under ``path``."""
+    return landed.file_manifest(landed_files(spark, path))
 
 
 CENSUS_SCHEMA = T.StructType(
