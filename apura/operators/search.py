@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from apura.functions import remove_accents, strip_space, trigram_similarity, trigrams
 from apura.operators.common import rank_within
+from apura.session import materialize
 
 DEFAULT_LIMIT = 20
 
@@ -475,8 +476,9 @@ def global_search(queries: DataFrame, documents: DataFrame) -> DataFrame:
     """Queries of two or more characters: ranked search, and fuzzy search for
     the queries ranked search finds nothing for."""
     valid = queries.where(F.length(strip_space("q")) >= 2)
-    ranked = ranked_search(valid, documents).select(
-        "query_id", "rank", "id", "tipo", "titulo", "subtitulo", F.lit("ranked").alias("origem")
+    # Written once, as it is both part of the answer and what tells the other queries apart.
+    ranked = materialize(
+        ranked_search(valid, documents).select("query_id", "rank", "id", "tipo", "titulo", "subtitulo", F.lit("ranked").alias("origem"))
     )
     missing = valid.join(ranked.select("query_id").distinct(), "query_id", "left_anti")
     fuzzy = fuzzy_search(missing, documents).select(
