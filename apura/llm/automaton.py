@@ -4,17 +4,23 @@ The expressions are read into one nondeterministic automaton, made
 deterministic by subset construction and minimised. The result is an array of
 transitions over classes of bytes that no expression tells apart. One pass over
 a text then finds every place where any expression has just matched.
+
+Expressions are made of bytes, escapes, sets in brackets, groups, ``(?i:`` groups, ``|``,
+``?``, ``*``, ``+`` and ``{n}``. Long counted repeats multiply the states; count what
+``scan`` returns instead.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
-from functools import cached_property
-from re import _constants as op
-from re import _parser as parser
 
 import numpy as np
 
+_PARTS = re.compile(r"\[(?:\\.|[^\]\\])+\]|\(\?i:|\{\d+\}|\\x[0-9a-fA-F]{2}|\\.|.", re.S)
+#: Fewest and most repeats of each sign; None is without end.
+_REPEATS = {"?": (0, 1), "*": (0, None), "+": (1, None)}
+
 
 @dataclass(frozen=True)
 class Automaton:
@@ -27,43 +33,76 @@ class Automaton:
     first_match: int
     #: The matching expressions of those states.
     matched: dict[int, frozenset[str]]
+    #: The state from which nothing can match any more, or -1.
+    dead: int
 
-    @cached_property
-    def _rows(self) -> tuple[list, list]:
-        """The start and the end of a form in which each state is the list of its next states.
-
-        All matching states are one that is never left, so reading a byte is one
-        look-up and whether anything has matched shows at the end.
-        """
-        width = max(self.classes) + 1
-        rows = [[] for _ in range(len(self.moves) // width)]
-        end: list = []
-        end += [end] * width
-        for k, row in enumerate(rows):
-            row += [end if s >= self.first_match else rows[s // width] for s in self.moves[k * width : (k + 1) * width]]
-        return rows[self.start // width], end
-
-    def scan(self, data: bytes) -> frozenset[str]:
-        """Names of all expressions that match somewhere in ``data``."""
-        read = data.translate(self.classes)
-        row, end = self._rows
-        for c in read:
-            row = row[c]
-        if row is not end:
-            return frozenset()
+    def scan(self, data: bytes) -> dict[str, list[list[int]]]:
+        """Where each expression has just matched, as runs ``[first, behind]`` of adjoining bytes."""
+        runs: dict[str, list[list[int]]] = {}
         moves, first, state = self.moves, self.first_match, self.start
-        seen = set()
-        for c in read:
+        for at, c in enumerate(data.translate(self.classes)):
             state = moves[state + c]
             if state >= first:
-                seen.add(state)
-        return frozenset().union(*(self.matched[s] for s in seen))
+                for name in self.matched[state]:
+                    found = runs.setdefault(name, [])
+                    if found and found[-1][1] == at:
+                        found[-1][1] = at + 1
+                    else:
+                        found.append([at, at + 1])
+        return runs
+
+    def start_of(self, name: str, data: bytes, end: int, floor: int) -> int | None:
+        """First byte of the longest match that ends before ``end`` and begins at ``floor`` or later.
+
+        For automata that read backwards from a fixed place.
+        """
+        state, found = self.start, None
+        for at in range(end - 1, floor - 1, -1):
+            state = self.moves[state + self.classes[data[at]]]
+            if state == self.dead:
+                break
+            if state >= self.first_match and name in self.matched[state]:
+                found = at
+        return found
+
+
+def _parse(pattern: str):
+    """Syntax tree: a set of bytes, or ``(kind, parts)`` with kind "then", "or" or a pair of repeats."""
+    parts = _PARTS.findall(pattern)[::-1]
+
+    def choice(fold: bool):
+        options = [sequence(fold)]
+        while parts and parts[-1] == "|":
+            parts.pop()
+            options.append(sequence(fold))
+        return "or", options
+
+    def sequence(fold: bool):
+        items = []
+        while parts and parts[-1] not in ("|", ")"):
+            part = parts.pop()
+            if part in ("(", "(?i:"):
+                item = choice(fold or part == "(?i:")
+                parts.pop()
+            else:
+                one = re.compile(part.encode(), re.S | (re.I if fold else 0))
+                item = frozenset(b for b in range(256) if one.fullmatch(bytes([b])))
+            if parts and parts[-1] in _REPEATS:
+                item = _REPEATS[parts.pop()], [item]
+            elif parts and parts[-1][0] == "{" and len(parts[-1]) > 1:
+                item = (int(parts[-1][1:-1]),) * 2, [item]
+                parts.pop()
+            items.append(item)
+        return "then", items
+
+    return choice(False)
 
 
 class _Builder:
     """A nondeterministic automaton: byte sets between states, and moves that read nothing."""
 
-    def __init__(self) -> None:
+    def __init__(self, backwards: bool) -> None:
+        self.backwards = backwards
         self.reads: list[list[tuple[frozenset[int], int]]] = []
         self.free: list[list[int]] = []
 
@@ -72,55 +111,48 @@ class _Builder:
         self.free.append([])
         return len(self.reads) - 1
 
-    def add(self, tokens, at: int, fold: bool) -> int:
-        """Append parsed syntax behind state ``at``; returns the state behind it."""
-        for kind, value in tokens:
-            if kind in (op.LITERAL, op.IN, op.NOT_LITERAL):
-                after = self.state()
-                self.reads[at].append((_bytes(kind, value, fold), after))
-                at = after
-            elif kind is op.SUBPATTERN:
-                at = self.add(value[3], at, fold or bool(value[1] & parser.SRE_FLAG_IGNORECASE))
-            elif kind is op.BRANCH:
-                after = self.state()
-                for branch in value[1]:
-                    self.free[self.add(branch, at, fold)].append(after)
-                at = after
-            elif kind is op.MAX_REPEAT:
-                low, high, body = value
-                for _ in range(low):
-                    at = self.add(body, at, fold)
-                after = self.state()
-                self.free[at].append(after)
-                if high is op.MAXREPEAT:
-                    self.free[self.add(body, after, fold)].append(after)
-                else:
-                    for _ in range(high - low):
-                        at = self.add(body, at, fold)
-                        self.free[at].append(after)
-                at = after
-            else:
-                raise ValueError(f"not supported in a rule: {kind}")
-        return at
-
-
-def _bytes(kind, value, fold: bool) -> frozenset[int]:
-    if kind is op.IN:
-        negated = value[0][0] is op.NEGATE
-        found = {b for k, v in value[negated:] for b in (range(v[0], v[1] + 1) if k is op.RANGE else [v])}
-        found = set(range(256)) - found if negated else found
-    else:
-        found = {value} if kind is op.LITERAL else set(range(256)) - {value}
-    if fold:
-        found |= {ord(chr(b).swapcase()) for b in found if b < 128 and chr(b).isalpha()}
-    return frozenset(found)
-
-
-def compile_rules(rules: dict[str, str]) -> Automaton:
-    """The minimal automaton that finds where any of the named expressions ends."""
-    nfa = _Builder()
+    def add(self, node, at: int) -> int:
+        """Append a syntax tree behind state ``at``; returns the state behind it."""
+        if isinstance(node, frozenset):
+            after = self.state()
+            self.reads[at].append((node, after))
+            return after
+        kind, parts = node
+        if kind == "then":
+            for part in reversed(parts) if self.backwards else parts:
+                at = self.add(part, at)
+            return at
+        if kind == "or":
+            after = self.state()
+            for part in parts:
+                self.free[self.add(part, at)].append(after)
+            return after
+        least, most = kind
+        for _ in range(least):
+            at = self.add(parts[0], at)
+        after = self.state()
+        self.free[at].append(after)
+        if most is None:
+            self.free[self.add(parts[0], after)].append(after)
+        for _ in range((most or least) - least):
+            at = self.add(parts[0], at)
+            self.free[at].append(after)
+        return after
+
+
+def compile_rules(rules: dict[str, str], backwards: bool = False) -> Automaton:
+    """The minimal automaton that finds where any of the named expressions ends.
+
+    With ``backwards`` it reads from the end of a match towards its start, and
+    only matches that end where reading begins count.
+    """
+    nfa = _Builder(backwards)
     root = nfa.state()
-    ends = {nfa.add(parser.parse(pattern.encode()), root, False): name for name, pattern in rules.items()}
+    ends = {}
+    for name, pattern in rules.items():
+        begin = nfa.state()
+        nfa.free[root].append(begin)
+        ends[nfa.add(_parse(pattern), begin)] = name
 
     # Bytes that occur in the same sets behave alike.
     sets = {s for reads in nfa.reads for s, _ in reads}
@@ -138,14 +170,15 @@ def compile_rules(rules: dict[str, str]) -> Automaton:
                     todo.append(after)
         return frozenset(states)
 
-    # Subset construction; the root stays in every subset, as a match may begin anywhere.
+    # Subset construction; forwards the root stays in every subset, as a match may begin anywhere.
+    always = () if backwards else (root,)
     by_class = [[[a for s, a in reads if b in s] for b in sample] for reads in nfa.reads]
     first = closed({root})
     index, todo, table = {first: 0}, [first], []
     for subset in todo:
         row = []
         for k in range(len(sample)):
-            after = closed({root, *(a for s in subset for a in by_class[s][k])})
+            after = closed({*always, *(a for s in subset for a in by_class[s][k])})
             if after not in index:
                 index[after] = len(index)
                 todo.append(after)
@@ -170,4 +203,5 @@ def compile_rules(rules: dict[str, str]) -> Automaton:
     width = len(sample)
     small = place[group[moves[member[order]]]] * width
     matching = {k * width: names[member[g]] for k, g in enumerate(order) if names[member[g]]}
-    return Automaton(classes, small.ravel().tolist(), int(place[group[0]]) * width, min(matching), matching)
+    dead = int(place[group[index[frozenset()]]]) * width if frozenset() in index else -1
+    return Automaton(classes, small.ravel().tolist(), int(place[group[0]]) * width, min(matching), matching, dead)

@@ -1,18 +1,17 @@
 """Secret scan: credentials in texts, found by one automaton for all rules.
 
-All rules are compiled into one deterministic automaton that reads every byte
-once and tells which rules match in which line. Only those lines are searched
-again for the exact spans, with each matching rule's own expression. No rule
-matches across a line break, so spans are those of the whole text.
+All rules are compiled into one deterministic automaton that reads every byte of
+a text once and reports where values of a rule begin and end. A second automaton
+reads backwards from the first byte of a value to the start of its span, a few
+bytes as a rule. Lengths are counted beside the automaton's state.
 
-Spans of a rule do not overlap and are found from the left; a span too short
-for its rule is dropped after it has been found. Positions are code points, the
+Spans of a rule do not overlap and are found from the left; a span whose value is
+too short is dropped after it has been found. Positions are code points, the
 end exclusive. A null text has no spans. Repeated rows are scanned alike.
 """
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -25,52 +24,55 @@ from apura.llm.automaton import Automaton, compile_rules
 
 @dataclass(frozen=True)
 class Rule:
-    #: What the automaton looks for: present wherever the rule has a span. Counted repeats
-    #: multiply its states, so long ones are cut short here; the exact expression counts them out.
-    sign: str
-    #: The exact expression, and the group whose length counts.
-    exact: str
-    group: int = 0
-    least: int = 0
+    #: From the start of a span to the first byte of its value.
+    opening: str
+    #: Further bytes of the value, as many as follow.
+    more: str = ""
+    #: Fewest bytes of a value.
+    least: int = 1
 
 
-_ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
+_VALUE = "[A-Za-z0-9+/_.=-]"
 RULES = {
-    "assign": Rule(_ASSIGN + r"[A-Za-z0-9+/_.=-]{2}", _ASSIGN + r"([A-Za-z0-9+/_.=-]+)", 2, 6),
-    "access": Rule(r"AKIA[A-Z0-9]", r"AKIA[A-Z0-9]+", 0, 20),
-    "hex": Rule(r"[0-9a-f]{12}", r"[0-9a-f]+", 0, 24),
+    "assign": Rule(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?""" + _VALUE, _VALUE, 6),
+    "access": Rule("AKIA[A-Z0-9]", "[A-Z0-9]", 16),
+    "hex": Rule("[0-9a-f]{24}", "[0-9a-f]"),
     # Beyond the base: private key headers, and tokens that code hosts and chat services prefix.
-    "private_key": Rule(r"PRIVATE KEY-----", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
-    "host_token": Rule(r"gh[opsu]_", r"gh[opsu]_[A-Za-z0-9]+", 0, 20),
-    "chat_token": Rule(r"xox[abprs]-", r"xox[abprs]-[A-Za-z0-9-]+", 0, 15),
+    "private_key": Rule("-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    "host_token": Rule("gh[opsu]_[A-Za-z0-9]", "[A-Za-z0-9]", 16),
+    "chat_token": Rule("xox[abprs]-[A-Za-z0-9-]", "[A-Za-z0-9-]", 10),
 }
 
 
 @lru_cache(maxsize=1)
-def automaton() -> Automaton:
-    return compile_rules({name: rule.sign for name, rule in RULES.items()})
+def automata() -> tuple[Automaton, Automaton]:
+    """What finds values, and what reads back to the start of their spans."""
+    forwards = compile_rules({name: rule.opening + (rule.more and rule.more + "*") for name, rule in RULES.items()})
+    return forwards, compile_rules({name: rule.opening for name, rule in RULES.items()}, backwards=True)
 
 
-@lru_cache(maxsize=1)
-def _exact() -> dict[str, tuple[re.Pattern, int, int]]:
-    return {name: (re.compile(rule.exact.encode()), rule.group, rule.least) for name, rule in RULES.items()}
-
-
-def find_spans(text: str | None, machine: Automaton) -> list[tuple[str, int, int]]:
+def find_spans(text: str | None, machines: tuple[Automaton, Automaton]) -> list[tuple[str, int, int]]:
     """All spans (rule, start, end) of a text by start, then in the rules' order."""
+    data = (text or "").encode(errors="replace")
+    forwards, back = machines
+    values = forwards.scan(data)
     spans: list[tuple[int, int, str, int]] = []
-    at = 0
-    exact, ranks = _exact(), {name: k for k, name in enumerate(RULES)}
-    for line in (text or "").encode(errors="replace").split(b"\n"):
-        for name in machine.scan(line):
-            pattern, group, least = exact[name]
-            spans += [(at + m.start(), ranks[name], name, at + m.end()) for m in pattern.finditer(line) if m.end(group) - m.start(group) >= least]
-        at += len(line) + 1
+    for rank, (name, rule) in enumerate(RULES.items()):
+        floor = 0
+        for first, end in values.get(name, ()):
+            # A value whose opening lies in the span before may still hold an opening of its own.
+            for value in range(first, end):
+                start = back.start_of(name, data, value + 1, floor)
+                if start is not None:
+                    floor = end
+                    if end - value >= rule.least:
+                        spans.append((start, rank, name, end))
+                    break
     if not spans:
         return []
     spans.sort()
     # Bytes to code points, reading the text once.
-    data, points, read, count = text.encode(errors="replace"), {}, 0, 0
+    points, read, count = {}, 0, 0
     for edge in sorted({e for s in spans for e in (s[0], s[3])}):
         count += len(data[read:edge].decode())
         points[edge], read = count, edge
@@ -79,10 +81,10 @@ def find_spans(text: str | None, machine: Automaton) -> list[tuple[str, int, int
 
 def secret_spans(text: Column) -> Column:
     """Spans of a text column as an array of ``kind``, ``start``, ``end``."""
-    machine = automaton()
+    machines = automata()
 
     @F.pandas_udf("array<struct<kind: string, start: long, end: long>>")
     def run(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [dict(zip(("kind", "start", "end"), s, strict=True)) for s in find_spans(t, machine)])
+        return texts.map(lambda t: [dict(zip(("kind", "start", "end"), s, strict=True)) for s in find_spans(t, machines)])
 
     return run(text)

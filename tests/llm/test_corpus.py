@@ -165,19 +165,32 @@ def test_language_model(docs, none, scratch):
     assert language_model.train(none).tokens == 0
 
 
+#: Each kind of secret as a plain expression, the group whose length counts, and its least length.
+PLAIN_SECRETS = {
+    "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    "access": (r"AKIA[A-Z0-9]+", 0, 20),
+    "hex": (r"[0-9a-f]+", 0, 24),
+    "private_key": (r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 0),
+    "host_token": (r"gh[opsu]_[A-Za-z0-9]+", 0, 20),
+    "chat_token": (r"xox[abprs]-[A-Za-z0-9-]+", 0, 15),
+}
+
+
 def test_secret_spans_equal_plain_search():
     """The credentials are made up for the test."""
-    rng, machine = random.Random(1), secrets.automaton()
+    rng, machines = random.Random(1), secrets.automata()
     parts = ["token", "Secret", "api_key", "=", ":", " ", "'", '"', "a1b2", "AKIA", "ABCD1234EF", "0123456789abcdef", "é", "\n", "-", "x"]
-    for _ in range(3000):
-        text = "".join(rng.choices(parts, k=rng.randint(1, 25)))
+    parts += ["gho_", "xoxb-", "-----BEGIN ", "RSA ", "PRIVATE KEY-----", "token: ", "apikey=", "\0", "😀"]
+    kinds = set()
+    for _ in range(6000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 30)))
         found = []
-        for rank, name in enumerate(("assign", "access", "hex")):
-            rule = secrets.RULES[name]
-            found += [(m.start(), rank, name, m.end()) for m in re.finditer(rule.exact, text, re.A) if len(m[rule.group]) >= rule.least]
-        got = [s for s in secrets.find_spans(text, machine) if s[0] in ("assign", "access", "hex")]
-        assert got == [(name, start, end) for start, _, name, end in sorted(found)]
-    assert secrets.find_spans(None, machine) == []
+        for rank, (name, (pattern, group, least)) in enumerate(PLAIN_SECRETS.items()):
+            found += [(m.start(), rank, name, m.end()) for m in re.finditer(pattern, text, re.A) if len(m[group]) >= least]
+        assert secrets.find_spans(text, machines) == [(name, start, end) for start, _, name, end in sorted(found)]
+        kinds |= {name for _, _, name, _ in found}
+    assert kinds == set(PLAIN_SECRETS)
+    assert secrets.find_spans(None, machines) == secrets.find_spans("", machines) == []
 
 
 def test_neighbours_find_nine_in_ten(spark):
