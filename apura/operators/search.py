@@ -8,11 +8,16 @@ bounded keys and then verify them exactly:
   trigram candidates come from *prefix filtering* — each trigram set is sorted
   rarest-first and only its first ``|A| - ceil(t|A|) + 1`` trigrams are joined,
   which provably keeps every pair with Jaccard ``>= t`` while skipping the
-  common trigrams that would pair everything; substring candidates join on the
-  query's rarest 3-character window;
+  common trigrams that would pair everything; pairs whose lengths, or whose
+  positions of the shared trigram, leave too few others to share are dropped
+  in the join; substring candidates join on the query's rarest 3-character
+  window. Both compare distinct texts, so a name counts once however many
+  documents bear it;
 * ranked search (typo tolerant): query words meet the vocabulary through their
   deletion neighbourhoods (two words within edit distance ``k`` share a string
-  reachable by ``k`` deletions from each), then ``levenshtein`` verifies.
+  reachable by ``k`` deletions from each), then ``levenshtein`` verifies. The
+  index of words is split by a hash of the document: each part is searched and
+  ranked by itself, and only its best hits meet those of other parts.
 """
 
 from __future__ import annotations
@@ -198,20 +203,36 @@ def _requested_order(queries: DataFrame) -> list[Column]:
 # Fuzzy search (trigram similarity or substring)
 
 
-def _prefix_tokens(sets: DataFrame, keys: list[str], freq: DataFrame, threshold: Column) -> DataFrame:
-    """``keys + trigram`` for the rarest-first prefix of each trigram set.
+def _prefix_tokens(sets: DataFrame, key: str, freq: DataFrame) -> DataFrame:
+    """``key, tg, at, size``: the rarest-first prefix of each trigram set.
 
     With Jaccard at least ``t`` the sets share at least ``ceil(t * |A|)``
     trigrams, so under any common order they share one of the first
     ``|A| - ceil(t * |A|) + 1`` of each; sorting rarest first keeps common
-    trigrams out of the join.
+    trigrams out of the join. ``at`` is the trigram's position from 1.
     """
-    ex = sets.select(*keys, "_t", F.explode("_tg").alias("tg")).join(freq, "tg", "left").fillna(0, ["df"])
-    part = Window.partitionBy(*keys)
-    n = F.count(F.lit(1)).over(part)
-    keep = n - F.ceil(F.col("_t") * n - F.lit(1e-9)) + 1
-    ranked = ex.withColumn("_r", F.row_number().over(part.orderBy("df", "tg"))).withColumn("_keep", keep)
-    return ranked.where(F.col("_r") <= F.col("_keep")).select(*keys, "tg")
+    each = sets.select(key, "_t", F.explode("_tg").alias("tg")).join(freq, "tg", "left").fillna(0, ["df"])
+    ordered = each.groupBy(key, "_t").agg(F.array_sort(F.collect_list(F.struct("df", "tg"))).alias("_all"))
+    size = F.size("_all")
+    kept = F.slice("_all", F.lit(1), (size - F.ceil(F.col("_t") * size - F.lit(1e-9)) + 1).cast("int"))
+    return ordered.select(key, size.alias("size"), F.posexplode(kept).alias("at", "_one")).select(
+        key, "size", (F.col("at") + 1).alias("at"), F.col("_one.tg").alias("tg")
+    )
+
+
+def trigram_candidates(queries: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(query_id, text)`` for pairs of trigram sets ``_tg`` that can be similar enough.
+
+    ``texts`` holds each text once, with the least similarity ``_t`` asked of it.
+    """
+    freq = texts.select(F.explode("_tg").alias("tg")).groupBy("tg").agg(F.count(F.lit(1)).alias("df"))
+    q = _prefix_tokens(queries, "query_id", freq).withColumnsRenamed({"size": "_qsize", "at": "_qat"})
+    d = _prefix_tokens(texts, "text", freq)
+    # At the first shared trigram, all others that the sets share come later in both.
+    most = 1 + F.least(F.col("size") - F.col("at"), F.col("_qsize") - F.col("_qat"))
+    t = min(CANDIDATE_SIMILARITY, PLACE_SIMILARITY, PARTY_SIMILARITY)
+    enough = most >= F.lit(t / (1 + t)) * (F.col("size") + F.col("_qsize")) - F.lit(1e-9)
+    return q.join(d, "tg").where(enough).select("query_id", "text").distinct()
 
 
 def trigram_matches(queries: DataFrame, fields: DataFrame) -> DataFrame:
@@ -220,23 +241,17 @@ def trigram_matches(queries: DataFrame, fields: DataFrame) -> DataFrame:
 
     ``fields`` has one row per searchable text: ``id, kind, text, _t``.
     """
-    d = fields.select("id", "kind", "_t", trigrams("text").alias("_tg")).where(F.size("_tg") > 0)
+    # Short texts take little room but much work, so they are dealt over all tasks.
+    texts = fields.groupBy("text").agg(F.min("_t").alias("_t")).repartition(_parts(fields), "text")
+    texts = texts.withColumn("_tg", trigrams("text")).where(F.size("_tg") > 0)
     # Queries use the lowest threshold any field has: a longer prefix only
     # adds candidates, so one query prefix serves every field.
     lowest = min(CANDIDATE_SIMILARITY, PLACE_SIMILARITY, PARTY_SIMILARITY)
     q = queries.select("query_id", F.lit(lowest).alias("_t"), trigrams("q").alias("_tg")).where(F.size("_tg") > 0)
-    freq = d.select(F.explode("_tg").alias("tg")).groupBy("tg").agg(F.count(F.lit(1)).alias("df"))
-    pairs = (
-        _prefix_tokens(q, ["query_id"], freq, F.col("_t"))
-        .join(_prefix_tokens(d, ["id", "kind"], freq, F.col("_t")), "tg")
-        .select("query_id", "id", "kind")
-        .distinct()
-    )
-    scored = pairs.join(q.select("query_id", F.col("_tg").alias("_qt")), "query_id").join(
-        d.select("id", "kind", "_t", F.col("_tg").alias("_dt")), ["id", "kind"]
-    )
-    sim = trigram_similarity("_qt", "_dt")
-    return scored.select("query_id", "id", "kind", sim.alias("sim"), "_t").where(F.col("sim") > F.col("_t")).drop("_t")
+    pairs = trigram_candidates(q, texts).join(q.select("query_id", F.col("_tg").alias("_qtg")), "query_id")
+    compared = pairs.repartition(_parts(fields), "text").join(texts.select("text", "_tg"), "text")
+    similar = compared.select("query_id", "text", trigram_similarity("_qtg", "_tg").alias("sim")).where(F.col("sim") > lowest)
+    return similar.join(fields, "text").where(F.col("sim") > F.col("_t")).select("query_id", "id", "kind", "sim")
 
 
 def _windows(text: Column, n: Column) -> Column:
@@ -259,11 +274,9 @@ def substring_matches(queries: DataFrame, fields: DataFrame, empty_matches_all:
     sizes = [0, 1, 2, 3] if empty_matches_all else [1, 2, 3]
     q = queries if empty_matches_all else queries.where(F.length("q") > 0)
     q = q.withColumn("_n", F.least(F.length("q"), F.lit(3)))
-    d = fields.select("id", "kind", "text").where(F.col("text").isNotNull())
+    d = fields.select("text").where(F.col("text").isNotNull()).distinct().repartition(_parts(fields))
     windows = F.when(F.col("_n") == 0, F.array(F.lit(""))).otherwise(_windows(F.col("text"), F.col("_n")))
-    idx = d.select("id", "kind", "text", F.explode(F.array(*[F.lit(n) for n in sizes])).alias("_n")).select(
-        "id", "kind", "text", "_n", F.explode(windows).alias("w")
-    )
+    idx = d.select("text", F.explode(F.array(*[F.lit(n) for n in sizes])).alias("_n")).select("text", "_n", F.explode(windows).alias("w"))
     freq = idx.groupBy("_n", "w").agg(F.count(F.lit(1)).alias("df"))
     qwin = F.when(F.col("_n") == 0, F.array(F.lit(""))).otherwise(_windows(F.col("q"), F.col("_n")))
     qw = q.select("query_id", "q", "_n", F.explode(qwin).alias("w"))
@@ -274,7 +287,7 @@ def substring_matches(queries: DataFrame, fields: DataFrame, empty_matches_all:
         .agg(F.min_by("w", F.struct("df", "w")).alias("w"))
     )
     hits = rarest.join(idx, ["_n", "w"]).where(F.lower("text").contains(F.lower("q")))
-    return hits.select("query_id", "id", "kind").distinct()
+    return hits.select("query_id", "text").distinct().join(fields, "text").select("query_id", "id", "kind").distinct()
 
 
 def fuzzy_fields(documents: DataFrame) -> DataFrame:
@@ -377,17 +390,26 @@ def typo_allowance(word: Column) -> Column:
 
 
 def document_tokens(documents: DataFrame, fields: list[str]) -> DataFrame:
-    """``(id, attr, pos, token)`` for every word of every searchable field."""
-    parts = []
-    for idx, f in enumerate(fields):
-        col = F.col(f).cast("string") if f in documents.columns else F.lit(None).cast("string")
-        parts.append(
-            documents.select("id", F.lit(idx).alias("attr"), F.posexplode(_words(F.coalesce(col, F.lit("")))).alias("pos", "token"))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """``(id, part, attr, pos, token)`` for every word of every searchable field.
+
+    ``part`` is the part of the index that holds the document.
+    """
+
+    def words(number: int, field: str) -> Column:
+        text = F.coalesce(F.col(field).cast("string"), F.lit(""))
+        return F.transform(_words(text), lambda w, i: F.struct(F.lit(number).alias("attr"), i.alias("pos"), w.alias("token")))
+
+    found = F.concat(*[words(k, f) for k, f in enumerate(fields) if f in documents.columns])
+    return documents.select("id", _part(documents).alias("part"), F.explode(found).alias("_w")).select("id", "part", "_w.*")
+
+
+def _parts(df: DataFrame) -> int:
+    """As many parts as a shuffle has partitions, which is set by the size of the data."""
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
+def _part(documents: DataFrame) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(_parts(documents))).cast("int")
 
 
 def word_matches(query_words: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -429,15 +451,16 @@ def ranked_search(
     qw = qw.join(nwords, "query_id").withColumn("is_last", F.col("qpos") == F.col("_lastpos")).drop("_lastpos")
     toks = document_tokens(documents, fields)
     vocab = toks.select("token").distinct()
-    m = word_matches(qw, vocab)
-    hits = m.join(toks, "token")
-    per_word = hits.groupBy("query_id", "id", "qpos").agg(
+    # Every part is asked for every word, so no task meets all documents of a common one.
+    m = word_matches(qw, vocab).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_parts(documents) - 1))))
+    hits = m.join(toks, ["part", "token"])
+    per_word = hits.groupBy("query_id", "part", "id", "qpos").agg(
         F.min("typos").alias("typos"),
         F.max("exact").alias("exact"),
         F.min("attr").alias("attr"),
         F.min(F.col("attr") * 1000 + F.col("pos")).alias("_at"),
     )
-    per_doc = per_word.groupBy("query_id", "id").agg(
+    per_doc = per_word.groupBy("query_id", "part", "id").agg(
         F.count(F.lit(1)).alias("words"),
         F.sum("typos").alias("typos"),
         (F.max("_at") - F.min("_at") - F.count(F.lit(1)) + 1).alias("proximity"),
@@ -456,7 +479,8 @@ def ranked_search(
         F.asc("titulo"),
         F.asc("id"),
     ]
-    ranked = rank_within(scored, ["query_id"], order).where(F.col("rank") <= F.col(limit_col))
+    best = rank_within(scored, ["query_id", "part"], order).where(F.col("rank") <= F.col(limit_col))
+    ranked = rank_within(best, ["query_id"], order).where(F.col("rank") <= F.col(limit_col))
     return ranked.select(
         "query_id", "rank", "id", "tipo", "titulo", "subtitulo", "words", "typos", "proximity", "attribute", "exactness"
     )

@@ -78,21 +78,25 @@ def aggregate_zone_votes(counted: DataFrame) -> DataFrame:
 ZONE_KEY = ["ano_eleicao", "nr_turno", "sq_candidato", "cd_municipio", "nr_zona"]
 
 
-def latest_delivery_votes(accepted: DataFrame) -> DataFrame:
-    """Votes per candidacy and municipality from the latest delivery of each zone.
+def latest_zone_votes(accepted: DataFrame) -> DataFrame:
+    """Votes ``_v`` per candidacy and zone from the zone's latest delivery.
 
     Lines are first reduced to one row per (zone, delivery) by a partial
     aggregate, so the choice of the latest delivery works on a handful of rows
-    per zone however many lines a zone has; the final sum is partial again.
+    per zone however many lines a zone has.
     """
     per_file = accepted.groupBy(*ZONE_KEY, "arquivo").agg(
         F.sum("qt_votos").alias("_v"),
         F.min(F.struct(file_order().alias("o"), F.col("sg_uf"), F.col("cd_cargo"))).alias("_first"),
     )
-    latest = per_file.withColumn("_latest", F.max("arquivo").over(Window.partitionBy(*ZONE_KEY))).where(
+    return per_file.withColumn("_latest", F.max("arquivo").over(Window.partitionBy(*ZONE_KEY))).where(
         F.col("arquivo") == F.col("_latest")
     )
-    return latest.groupBy(*VOTE_KEY).agg(F.sum("_v").cast("long").alias("votos"), F.min("_first").alias("_f")).select(
+
+
+def latest_delivery_votes(accepted: DataFrame) -> DataFrame:
+    """Votes per candidacy and municipality from the latest delivery of each zone."""
+    return latest_zone_votes(accepted).groupBy(*VOTE_KEY).agg(F.sum("_v").cast("long").alias("votos"), F.min("_first").alias("_f")).select(
         *VOTE_KEY, "_f.sg_uf", "_f.cd_cargo", "votos"
     )
 

@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apura.operators import analytics, finance, landing, lineage, listings, maps, planning, profile, quality, search, territories, votes
+from apura.operators import analytics, finance, landing, lineage, listings, maps, planning, profile, quality, rivals, search, territories, votes
 from apura.operators import candidacies as cand_ops
 from apura.plans import pipelines
 from apura.plans.store import TableStore
@@ -332,6 +332,12 @@ def candidacy_vote_shares(spark, data_dir):
     return Model(spark, data_dir).shares
 
 
+def rival_candidacies(spark, data_dir):
+    m = Model(spark, data_dir)
+    lines = votes.classify_vote_lines(votes.zone_vote_lines(m.t.zone_votes), m.lines)
+    return rivals.rival_candidacies(m.candidacies, votes.latest_zone_votes(lines.where(F.col("motivo").isNull())))
+
+
 def spend_per_vote(spark, data_dir):
     m = Model(spark, data_dir)
     return finance.spend_per_vote(m.candidacies, m.shares, m.totals)

@@ -588,3 +588,26 @@ SELECT v.ano_eleicao, v.nr_turno, v.sq_candidato, coalesce(x.codigo, v.cd_munici
 FROM votes v LEFT JOIN x USING (sg_uf, cd_municipio) GROUP BY ALL"""
 
 ORACLE_SQL["vote_result_by_territory"] = VOTE_RESULT_BY_TERRITORY_SQL
+
+RIVAL_CANDIDACIES_SQL = f"""WITH {CANDIDACIES}, {VOTE_CTES},
+z AS (SELECT ano_eleicao, nr_turno, sq_candidato, cd_municipio AS mun, nr_zona, sum(qt) AS v FROM counted GROUP BY ALL),
+p AS (SELECT *, sum(v) OVER (PARTITION BY ano_eleicao, nr_turno, sq_candidato) AS total FROM z),
+s AS (
+  SELECT c.ano_eleicao, c.nr_turno, c.cd_tipo_eleicao, c.sq_candidato, c.cd_cargo, c.cd_municipio,
+         CASE WHEN c.cd_municipio IS NULL THEN c.sg_uf END AS uf, p.mun, p.nr_zona, p.total, 1000000 * p.v // p.total AS share
+  FROM candidacies c JOIN p USING (ano_eleicao, nr_turno, sq_candidato)
+),
+o AS (
+  SELECT a.ano_eleicao, a.nr_turno, a.cd_tipo_eleicao, a.sq_candidato, b.sq_candidato AS rival_sq,
+         CAST(sum(least(a.share, b.share)) AS BIGINT) AS sobreposicao, CAST(any_value(b.total) AS BIGINT) AS votos_rival
+  FROM s a JOIN s b ON a.ano_eleicao = b.ano_eleicao AND a.nr_turno = b.nr_turno AND a.sq_candidato <> b.sq_candidato
+    AND a.cd_tipo_eleicao IS NOT DISTINCT FROM b.cd_tipo_eleicao AND a.cd_cargo IS NOT DISTINCT FROM b.cd_cargo
+    AND a.cd_municipio IS NOT DISTINCT FROM b.cd_municipio AND a.uf IS NOT DISTINCT FROM b.uf
+    AND a.mun IS NOT DISTINCT FROM b.mun AND a.nr_zona IS NOT DISTINCT FROM b.nr_zona
+  GROUP BY ALL
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY ano_eleicao, nr_turno, cd_tipo_eleicao, sq_candidato
+                                  ORDER BY sobreposicao DESC, votos_rival DESC, rival_sq) AS INTEGER) AS rank
+FROM o WHERE sobreposicao > 0 QUALIFY rank <= 10"""
+
+ORACLE_SQL["rival_candidacies"] = RIVAL_CANDIDACIES_SQL
