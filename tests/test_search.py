@@ -150,3 +150,30 @@ def test_requests_filter_and_order_their_hits(spark):
     assert [[r.id for r in ranked if r.query_id == i] for i in range(len(cases))] == [ids for *_, ids in cases]
     fuzzy = search.fuzzy_search(requests.where("query_id = 1"), docs).collect()
     assert {r.id for r in fuzzy} == {"c1", "c3", "m1"}
+
+
+def test_blocks_pass_on_only_the_hits_asked_for(spark, monkeypatch):
+    """Every document has the common name, yet few leave their block; the answers stay the same."""
+    docs = spark.createDataFrame(
+        [(f"c{i:03}", "candidato", f"Maria {'Lima' if i % 7 else 'Luz'} {i % 10}", "PV", f"Maria Lima {i % 9}") for i in range(200)]
+        + [(f"m{i}", "municipio", f"Maria {i}", "SP", None) for i in range(20)],
+        "id string, tipo string, titulo string, subtitulo string, nome string",
+    ).withColumns({"partido_sigla": F.lit(None).cast("string"), "partido_nome": F.lit(None).cast("string")})
+    queries = spark.createDataFrame(
+        [(i, q, None, 8) for i, q in enumerate(["maria", "maria luz", "lima maria 3", "m", "marla"])],
+        "query_id long, q string, tipos array<string>, max_hits int",
+    )
+    searches = [search.fuzzy_search, search.ranked_search, search.suggest_titles, search.global_search]
+    whole = [sorted(find(queries, docs).collect()) for find in searches]
+    passed_on, search_blocks = [], search.hits.search_blocks
+
+    def watched(*args):
+        found = search_blocks(*args)
+        passed_on.append(found.groupBy("query_id").count().agg(F.max("count")).first()[0] or 0)
+        return found
+
+    monkeypatch.setattr(search.hits, "BLOCK", 60)
+    monkeypatch.setattr(search.hits, "GROUP", 2)
+    monkeypatch.setattr(search.hits, "search_blocks", watched)
+    assert [sorted(find(queries, docs).collect()) for find in searches] == whole
+    assert all(whole) and max(passed_on) <= 4 * 8
