@@ -20,6 +20,7 @@ from apura.functions import (
     parse_date,
     parse_int,
     parse_money,
+    strip_space,
     title_name,
     trigram_similarity,
     trigrams,
@@ -116,3 +117,11 @@ def test_trigram_similarity_matches_pg_trgm_example(spark):
     df = spark.createDataFrame([("word", "two words")], "a string, b string")
     sim = df.select(trigram_similarity(trigrams("a"), trigrams("b"))).first()[0]
     assert abs(sim - 4 / 11) < 1e-12
+
+
+def test_white_space_of_any_kind_goes_at_both_ends_only(spark):
+    spaces = [chr(c) for c in range(0x3001) if chr(c).isspace() and not 0x1C <= c <= 0x1F]
+    texts = [f"{s}{s} a{s}b{s} {s}" for s in spaces] + ["\u200ba\u200b", "", " \t\n", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    want = [f"a{s}b" for s in spaces] + ["\u200ba\u200b", "", "", None]
+    assert [tuple(r) for r in df.select(strip_space("t"), strip_space(F.col("t"))).collect()] == [(w, w) for w in want]

@@ -258,3 +258,11 @@ def test_listing_filters_are_literal(spark):
     df = spark.createDataFrame([("P%T", "ELEITO"), ("PXT", "NÃO ELEITO")], "sg_partido string, situacao string")
     assert listings.filter_candidacies(df, partido="%").count() == 1
     assert listings.filter_candidacies(df, situacao="não").count() == 1
+
+
+def test_closely_packed_lines_are_dealt_over_all_partitions(spark):
+    """A small file can hold very many lines, so its size doesn't decide how many tasks share them."""
+    raw = vote_frame(spark, [("v_2022/20221010/v_RO.csv", n, "1", str(n % 7), str(n % 90), "5") for n in range(900)]).coalesce(1)
+    lines = votes.zone_vote_lines(raw)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert lines.rdd.getNumPartitions() == votes.latest_delivery_votes(lines).rdd.getNumPartitions() == parts
