@@ -11,7 +11,7 @@ from apura.operators.common import top_k
 
 MOST_RIVALS = 10
 #: Candidacies that are compared with each other in one task, at most about twice as many.
-BLOCK = 128
+BLOCK = 1024
 
 _PAIRS = "contest string, sq_candidato string, rival_sq string, sobreposicao long, votos_rival long"
 
@@ -22,12 +22,14 @@ def _nearest(rows: pd.DataFrame) -> pd.DataFrame:
     members = members.sort_values(["total", "sq_candidato"], ascending=[False, True], ignore_index=True)
     place = rows["sq_candidato"].map(pd.Series(members.index, members["sq_candidato"])).to_numpy()
     shared = np.zeros((len(members),) * 2, np.int64)
+    share, x, y = rows["share"].to_numpy(), rows["x"].iat[0], rows["y"].iat[0]
+    in_x, in_y = (rows["block"] == x).to_numpy(), (rows["block"] == y).to_numpy()
     for at in rows.groupby("zone").indices.values():
-        share = rows["share"].to_numpy()[at]
-        shared[np.ix_(place[at], place[at])] += np.minimum.outer(share, share)
+        one, other = at[in_x[at]], at[in_y[at]]
+        shared[np.ix_(place[one], place[other])] += np.minimum.outer(share[one], share[other])
+    if x != y:
+        shared += shared.T
     np.fill_diagonal(shared, 0)
-    if rows["x"].iat[0] != rows["y"].iat[0]:
-        shared[np.equal.outer(members["block"].to_numpy(), members["block"].to_numpy())] = 0
     # Members are in the order that decides between equal overlaps.
     best = np.argsort(-shared, axis=1, kind="stable")[:, :MOST_RIVALS]
     one, rank = np.nonzero(np.take_along_axis(shared, best, 1))

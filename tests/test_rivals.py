@@ -8,7 +8,8 @@ from collections import defaultdict
 from apura.operators import rivals
 
 
-def test_rivals_equal_all_pairs_over_several_blocks(spark):
+def test_rivals_equal_all_pairs_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(rivals, "BLOCK", 128)
     rng = random.Random(4)
     contests = {"A": 400, "B": 3, "C": 1}
     cands = [(2022, 1, "2", f"{uf}{i}", 7, None, uf) for uf, n in contests.items() for i in range(n)]
