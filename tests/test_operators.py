@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from apura.operators import analytics, finance, listings, planning, quality, territories, votes
 from apura.operators import candidacies as cand_ops
-from apura.operators.common import global_rank, paginate
+from apura.operators.common import global_rank, paginate, partitions_for
 
 SALT = "test-salt"
 
@@ -266,3 +266,28 @@ def test_closely_packed_lines_are_dealt_over_all_partitions(spark):
     lines = votes.zone_vote_lines(raw)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert lines.rdd.getNumPartitions() == votes.latest_delivery_votes(lines).rdd.getNumPartitions() == parts
+
+
+def plan_of(df, capsys):
+    capsys.readouterr()
+    df.sparkSession.conf.set("spark.sql.debug.maxToStringFields", "200")
+    df.explain("extended")
+    df.sparkSession.conf.unset("spark.sql.debug.maxToStringFields")
+    return capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+
+
+def test_candidacy_columns_nobody_uses_are_not_carried(spark, capsys):
+    raw = cand_frame(spark, [cand_row("c/1/c.csv", 2, "900")])
+    loaded = cand_ops.ingest_candidacies(raw, SALT)
+    assert "sha2" in plan_of(loaded, capsys)
+    assert "sha2" not in plan_of(loaded.select("sq_candidato", "nome"), capsys)
+
+
+def test_vote_lines_are_dealt_out_once_in_parts_of_bounded_size(spark, capsys):
+    cands = cand_ops.candidacy_lines(cand_frame(spark, [cand_row("c/1/c.csv", 2, "900")]), SALT)
+    raw = vote_frame(spark, [("v_2022/20221010/v_RO.csv", n, "1", str(n), "900", "5") for n in range(50)])
+    loaded, _ = votes.load_zone_votes(raw.union(raw), cands)
+    assert plan_of(loaded, capsys).count("RepartitionByExpression") == 1
+    assert [r["votos"] for r in loaded.collect()] == [250]
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert partitions_for(raw, rows=2) == 25 and partitions_for(raw) == parts
