@@ -291,3 +291,31 @@ def test_vote_lines_are_dealt_out_once_in_parts_of_bounded_size(spark, capsys):
     assert [r["votos"] for r in loaded.collect()] == [250]
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert partitions_for(raw, rows=2) == 25 and partitions_for(raw) == parts
+
+
+def _exchanges(spark, build):
+    """How often rows are moved between tasks where no table is small enough to be sent to all."""
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in changed}
+    for k, v in changed.items():
+        spark.conf.set(k, v)
+    try:
+        return build()._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_vote_lines_are_dealt_out_once_for_all_sums_by_candidacy(spark):
+    # Made-up candidacy and votes.
+    cand = spark.createDataFrame([(2022, 1, "9")], "ano_eleicao int, nr_turno int, sq_candidato string")
+    columns = ["arquivo", "linha", "ano_eleicao", "nr_turno", "sg_uf", "cd_municipio", "nm_municipio", "nr_zona", "cd_cargo", "sq_candidato", "qt_votos_nominais"]
+    raw = spark.createDataFrame([("a.csv", k, "2022", "1", "RO", str(k % 2), "A", "1", "7", "9", "10") for k in range(4)], columns)
+
+    def totals():
+        found, _ = votes.load_zone_votes(raw, cand)
+        return found.groupBy(*votes.VOTE_KEY[:3]).agg(F.sum("votos").alias("votos"))
+
+    # One for the lines and one for the known candidacies.
+    assert _exchanges(spark, totals) == 2
+    assert [r["votos"] for r in totals().collect()] == [40]
