@@ -1,37 +1,37 @@
 """Incremental zone-vote load with Structured Streaming.
 
 Vote files land in a folder as they are published. A file stream feeds each
-micro-batch to :func:`ZoneVoteStream.process_batch`, which keeps, per zone
-``(ano, turno, sq, municipality, zone)``, the lines of the latest delivery
-seen so far:
+micro-batch to :func:`ZoneVoteStream.process_batch`, which writes only the lines
+that the batch brought, so that a batch takes as long as its own files need,
+however many came before. Which lines count is settled when votes are read, per zone
+``(ano, turno, sq, municipality, zone)``:
 
 * a later delivery of a zone replaces its lines;
 * a line already held (same ``arquivo`` and ``linha``) is not added again, so
   a file that arrives twice changes nothing;
 * an earlier delivery arriving late is ignored for zones already replaced.
 
-The zone state is a versioned Parquet table: each batch writes a fresh folder
-and appends it to a commit log keyed by batch id, and each batch starts from
-the state of the last committed earlier batch. A batch replayed after a
-restart therefore recomputes the same state from the same inputs and never
+Each batch writes a fresh folder and appends it to a commit log keyed by batch
+id. A batch replayed after a restart takes the place of its first attempt and never
 double counts; the stream's own checkpoint records which files were
-consumed. The vote table is the zone state summed per candidacy and
+consumed. The vote table sums the lines that count per candidacy and
 municipality, which equals the batch load over all files received.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from apura.operators import votes
+from apura.operators.common import partitions_for
+from apura.session import materialize
 from apura.sources.tables import read_if_written
 
-ZONE = ["ano_eleicao", "nr_turno", "sq_candidato", "cd_municipio", "nr_zona"]
-
 
 class ZoneVoteStream:
     def __init__(self, spark: SparkSession, cand_lines: DataFrame, state_root: str):
@@ -45,36 +45,25 @@ class ZoneVoteStream:
         so nothing is ever written over."""
         return f"{self.state_root}/{kind}/b{batch_id:09d}-{uuid.uuid4().hex[:12]}"
 
-    def _last_committed(self, before: int | None = None):
-        """Folder of the greatest batch whose zone state was fully written (commit log)."""
+    @cached_property
+    def known(self) -> DataFrame:
+        """The candidacies that votes may be cast for, looked up once for all batches."""
+        return materialize(votes.known_candidacies(self.cand_lines))
+
+    def _committed(self) -> list[str]:
+        """Folders of all batches whose lines were fully written (commit log), one for each batch."""
         log = read_if_written(self.spark, f"{self.state_root}/commits", "batch_id long, path string")
-        if log is None:
-            return None
-        if before is not None:
-            log = log.where(F.col("batch_id") < before)
-        row = log.agg(F.max_by("path", "batch_id").alias("p")).first()
-        return None if row is None else row["p"]
+        return [] if log is None else [r["p"] for r in log.groupBy("batch_id").agg(F.max("path").alias("p")).collect()]
 
     def _commit(self, batch_id: int, path: str) -> None:
         self.spark.createDataFrame([(batch_id, path)], "batch_id long, path string").write.mode("append").parquet(
             f"{self.state_root}/commits"
         )
 
-    def zone_state(self, before: int | None = None) -> DataFrame | None:
-        path = self._last_committed(before)
-        return None if path is None else self.spark.read.parquet(path)
-
     # --------------------------------------------------------------- batches
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        lines = votes.zone_vote_lines(batch)
-        tagged = votes.classify_vote_lines(lines, self.cand_lines)
-        tagged.where(F.col("motivo").isNotNull()).write.parquet(self._attempt_dir("rejects", batch_id))
-        accepted = tagged.where(F.col("motivo").isNull()).drop("motivo")
-        previous = self.zone_state(before=batch_id)
-        merged = accepted if previous is None else previous.unionByName(accepted)
-        state = votes.counted_zone_lines(merged.dropDuplicates(["arquivo", "linha"]))
-        path = self._attempt_dir("zones", batch_id)
-        state.write.parquet(path)
+        path = self._attempt_dir("lines", batch_id)
+        votes.classify_vote_lines(votes.delivered_vote_lines(batch), self.known).write.parquet(path)
         self._commit(batch_id, path)
 
     def start(self, landing_dir: str, schema: T.StructType, checkpoint_dir: str, max_files: int = 8, available_now: bool = True):
@@ -88,15 +77,16 @@ class ZoneVoteStream:
         return writer.start()
 
     # --------------------------------------------------------------- output
-    def vote_table(self) -> DataFrame:
-        state = self.zone_state()
-        if state is None:
+    def lines(self) -> DataFrame:
+        """All lines received, copies included, with the reason in ``motivo`` where one is rejected."""
+        paths = self._committed()
+        if not paths:
             raise RuntimeError("no micro-batch has been committed yet")
-        return votes.aggregate_zone_votes(state)
+        return self.spark.read.parquet(*paths)
+
+    def vote_table(self) -> DataFrame:
+        lines = self.lines()
+        return votes.votes_of_lines(lines.where(F.col("motivo").isNull()), partitions_for(lines))
 
     def rejects(self) -> DataFrame:
-        return (
-            self.spark.read.option("recursiveFileLookup", "true")
-            .parquet(f"{self.state_root}/rejects")
-            .dropDuplicates(["arquivo", "linha"])
-        )
+        return self.lines().where(F.col("motivo").isNotNull()).dropDuplicates(["arquivo", "linha"])

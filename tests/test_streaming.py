@@ -39,3 +39,25 @@ def test_stream_equals_batch_and_ignores_repeated_files(spark, scratch):
     job.start(landing, schema, ckpt, max_files=5).awaitTermination()
     batch, _ = votes.load_zone_votes(raw, cand)
     assert diff(spark_rows(job.vote_table()), spark_rows(batch)) == ""
+
+
+def test_a_batch_writes_only_its_own_lines(spark, scratch):
+    # Made-up candidacy and votes: the second file delivers zone 1 again, and then comes once more.
+    cand = spark.createDataFrame([(2022, 1, "9")], "ano_eleicao int, nr_turno int, sq_candidato string")
+    columns = ["arquivo", "linha", "ano_eleicao", "nr_turno", "sg_uf", "cd_municipio", "nm_municipio", "nr_zona", "cd_cargo", "sq_candidato", "qt_votos_nominais"]
+
+    def file(name, *zones):
+        rows = [(name, k, "2022", "1", "RO", "5", "A", zone, "7", sq, n) for k, (zone, sq, n) in enumerate(zones)]
+        return spark.createDataFrame(rows, columns)
+
+    job = ZoneVoteStream(spark, cand, os.path.join(scratch, "state"))
+    batches = [file("a.csv", ("1", "9", "10"), ("2", "9", "20")), file("b.csv", ("1", "9", "11"), ("1", "8", "5"))]
+    for number, batch in enumerate([*batches, batches[1]]):
+        before = job.lines().count() if number else 0
+        job.process_batch(batch, number)
+        assert job.lines().count() - before == 2
+    # A batch that is run again takes the place of its first attempt.
+    job.process_batch(batches[1], 2)
+    assert job.lines().count() == 6
+    assert [r["votos"] for r in job.vote_table().collect()] == [31]
+    assert [(r["sq_candidato"], r["motivo"]) for r in job.rejects().collect()] == [("8", votes.REJECT_UNKNOWN)]
