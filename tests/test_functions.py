@@ -44,6 +44,15 @@ def test_clean_text_nulls_whole_markers_only(spark):
     assert got == ["ANA", None, None, None, "BR-101", None, None, None, "#NULO#X"]
 
 
+def test_clean_text_passes_clean_cells_on_as_they_are(spark):
+    # Made up: what looks clean at its ends but isn't, and the other way round.
+    cells = ["N/A", "N/A ", "A\n", "\u00a0É", "Ó", "A/B", "SÃO JOÃO", "12\u2003", "#NE", "E\u0301", "7", "A\nB", "-"]
+    assert _one_col(spark, cells, clean_text) == [None, None, "A", "É", "Ó", "A/B", "SÃO JOÃO", "12", None, "E\u0301", "7", "A\nB", "-"]
+    plan = spark.createDataFrame([("A",)], "v string").select(clean_text("v"))._jdf.queryExecution().optimizedPlan().toString()
+    # Trimming takes much longer than a look at both ends, so it comes second.
+    assert plan.index("RLIKE") < plan.index("trim(")
+
+
 def test_parse_date(spark):
     got = _one_col(spark, ["05/10/1970", "31/02/2022", "2022-10-02", "#NULO#", "5/10/1970"], parse_date)
     assert got == [dt.date(1970, 10, 5), None, None, None, None]
