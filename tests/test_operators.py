@@ -319,3 +319,11 @@ def test_vote_lines_are_dealt_out_once_for_all_sums_by_candidacy(spark):
     # One for the lines and one for the known candidacies.
     assert _exchanges(spark, totals) == 2
     assert [r["votos"] for r in totals().collect()] == [40]
+
+
+def test_known_candidacies_are_not_copied_to_every_task_that_sums_votes(spark):
+    cands = cand_ops.candidacy_lines(cand_frame(spark, [cand_row("c/1/c.csv", 2, "900")]), SALT)
+    raw = vote_frame(spark, [("v_2022/20221010/v_RO.csv", 2, "100", "1", "900", "5"), ("v_2022/20221010/v_RO.csv", 3, "100", "1", "777", "5")])
+    found, _ = votes.load_zone_votes(raw, cands)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [(r["sq_candidato"], r["votos"]) for r in found.collect()] == [("900", 5)]
