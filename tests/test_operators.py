@@ -7,9 +7,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from apura.operators import analytics, finance, listings, planning, quality, territories, votes
+from apura.operators import analytics, common, finance, listings, planning, quality, territories, votes
 from apura.operators import candidacies as cand_ops
 from apura.operators.common import global_rank, paginate, partitions_for
+from apura.session import materialize
 
 SALT = "test-salt"
 
@@ -327,3 +328,11 @@ def test_known_candidacies_are_not_copied_to_every_task_that_sums_votes(spark):
     found, _ = votes.load_zone_votes(raw, cands)
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
     assert [(r["sq_candidato"], r["votos"]) for r in found.collect()] == [("900", 5)]
+
+
+def test_ranking_deals_rows_out_only_by_their_order(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(common, "materialize", lambda df: written.append(df) or materialize(df))
+    ranked = global_rank(spark.range(100).select((99 - F.col("id")).alias("k")), [F.asc("k")])
+    assert "hashpartitioning" not in written[0]._jdf.queryExecution().executedPlan().toString()
+    assert {r["k"]: r["rank"] for r in ranked.collect()} == {k: k + 1 for k in range(100)}
